@@ -2,7 +2,8 @@
 
 Transitive matching is a connected-components problem on the bipartite
 graph of parties and identifiers. :func:`connected_components` solves it
-with min-label propagation plus pointer jumping:
+with min-label propagation plus pointer jumping (after Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014):
 
 1. each identifier takes the smallest label among its parties (a partial
    aggregate, so a hot identifier such as a shared mailbox is combined
@@ -12,7 +13,7 @@ with min-label propagation plus pointer jumping:
 
 Labels only decrease and always name a member of the component, so at the
 fixed point every component carries its smallest member. Each round's
-labels are written with a reliable checkpoint to cut the lineage; the
+labels are written to the shared checkpoint folder to cut the lineage; the
 driver sees one count per round and fails if ``max_rounds`` pass without
 convergence.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions import is_shared_mailbox, normalize_email
 from accountlens.functions.columns import SHARED_LOCAL_PARTS
+from accountlens.session import work_dir
 
 #: Order in which sources give profile fields.
 SOURCE_ORDER = ("crm", "product", "web")
@@ -75,28 +77,42 @@ def resolve_exact(points: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_sources"), F.lit(1)).cast("int").alias("n_sources")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
+                         work: str | None = None) -> DataFrame:
     """Smallest node of each node's component in a node/identifier graph.
 
     ``nodes`` has column ``node`` (string); ``edges`` has ``node`` and
     ``ident``. Nodes sharing an identifier are connected, transitively.
     Returns ``node`` and ``label``.
+
+    Each round is written once as Parquet under ``work`` (by default a new
+    folder of the shared checkpoint folder) and read back, which cuts the
+    lineage without computing the round twice. The old label travels
+    through the round's aggregate, so spotting a change needs no extra join,
+    and the pointer jump looks labels up in the previous, already written
+    round.
     """
-    edges = edges.select("node", "ident").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        ident_min = (edges.join(labels, "node").groupBy("ident").agg(F.min("label").alias("m")))
-        proposed = (edges.join(ident_min, "ident").select("node", F.col("m").alias("label"))
-                    .unionByName(labels)
-                    .groupBy("node").agg(F.min("label").alias("label")))
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+    spark = nodes.sparkSession
+    root = work or work_dir(spark, "connected_components")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    edges = save(edges.select("node", "ident").distinct(), "edges")
+    labels = save(nodes.select("node").distinct().withColumn("label", F.col("node")), "round=0")
+    for r in range(1, max_rounds + 1):
+        ident_min = edges.join(labels, "node").groupBy("ident").agg(F.min("label").alias("m"))
+        proposed = (edges.join(ident_min, "ident")
+                    .select("node", F.col("m").alias("label"), F.lit(None).cast("string").alias("old"))
+                    .unionByName(labels.select("node", "label", F.col("label").alias("old")))
+                    .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (proposed.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
+        written = save(jumped.withColumn("changed", F.col("label") != F.col("old")), f"round={r}")
+        labels = written.select("node", "label")
+        if written.where(F.col("changed")).limit(1).count() == 0:
             return labels
     raise ResolutionDidNotConverge(f"labels still changing after {max_rounds} rounds")
 

@@ -70,14 +70,13 @@ def latest_load(summary: DataFrame, as_of) -> DataFrame:
 
     The load date is a scalar subquery, so it is pushed into the Parquet scan
     as a filter. Rows equal in (snapshot_date, user_email) are copies, so one
-    row per e-mail string remains. Adds the literal column ``as_of``.
+    row per e-mail string remains.
     """
     as_of = as_date(as_of)
     eligible = summary.where(F.col("snapshot_date") <= F.lit(as_of))
     load_date = eligible.select(F.max("snapshot_date")).scalar()
     return (eligible.where(F.col("snapshot_date") == load_date)
-            .dropDuplicates(["user_email"])
-            .withColumn("as_of", F.lit(as_of)))
+            .dropDuplicates(["user_email"]))
 
 
 def load_dates_for(summary: DataFrame, dates: DataFrame) -> DataFrame:
@@ -120,16 +119,20 @@ def contact_emails(contacts: DataFrame) -> DataFrame:
             .groupBy("account_id", "email").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _pairs(emails: DataFrame, activity_at: DataFrame, cols: list[str]) -> DataFrame:
-    act = activity_at.select(F.col("user_email").alias("email"), "as_of", *cols)
+def _pairs(emails: DataFrame, activity_at: DataFrame, cols: list[str], keys: tuple[str, ...]) -> DataFrame:
+    act = activity_at.select(F.col("user_email").alias("email"), *[k for k in keys if k != "account_id"], *cols)
     return emails.where(F.col("email").isNotNull()).join(act, "email")
 
 
-def usage_stats(emails: DataFrame, usage_at: DataFrame) -> DataFrame:
-    """Per (account_id, as_of): adoption sum and count, API calls, last login, pairs."""
-    p = _pairs(emails, usage_at, ["feature_adoption_score", "api_calls_30d", "last_login_date"])
+def usage_stats(emails: DataFrame, usage_at: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """Per ``keys`` (account_id, and as_of for several dates): adoption, API calls, last login, pairs.
+
+    With a single ``as_of`` the key is the account id alone, so the
+    aggregate's hash partitioning is reused by the joins to the accounts.
+    """
+    p = _pairs(emails, usage_at, ["feature_adoption_score", "api_calls_30d", "last_login_date"], keys)
     n, s = F.col("n"), F.col("feature_adoption_score")
-    return p.groupBy("account_id", "as_of").agg(
+    return p.groupBy(*keys).agg(
         F.sum(s * n).alias("adoption_sum"),
         F.sum(F.when(s.isNotNull(), n)).alias("adoption_n"),
         F.sum(F.col("api_calls_30d") * n).alias("api_calls"),
@@ -137,11 +140,11 @@ def usage_stats(emails: DataFrame, usage_at: DataFrame) -> DataFrame:
         F.sum(n).alias("usage_pairs"))
 
 
-def web_stats(emails: DataFrame, web_at: DataFrame) -> DataFrame:
-    """Per (account_id, as_of): summed page views and demo visits and the pair count."""
-    p = _pairs(emails, web_at, ["page_views_30d", "demo_page_visits"])
+def web_stats(emails: DataFrame, web_at: DataFrame, keys: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """Per ``keys``: summed page views and demo visits and the pair count."""
+    p = _pairs(emails, web_at, ["page_views_30d", "demo_page_visits"], keys)
     n = F.col("n")
-    return p.groupBy("account_id", "as_of").agg(
+    return p.groupBy(*keys).agg(
         F.sum(F.col("page_views_30d") * n).alias("page_views"),
         F.sum(F.col("demo_page_visits") * n).alias("demo_visits"),
         F.sum(F.when(F.col("page_views_30d").isNotNull(), n)).alias("views_n"),
@@ -211,8 +214,8 @@ def account_stats(inp: ScoreInputs, as_of) -> DataFrame:
     """
     as_of = as_date(as_of)
     emails = contact_emails(inp.contacts)
-    usage = usage_stats(emails, latest_load(inp.usage, as_of)).drop("as_of")
-    web = web_stats(emails, latest_load(inp.web, as_of)).drop("as_of")
+    usage = usage_stats(emails, latest_load(inp.usage, as_of))
+    web = web_stats(emails, latest_load(inp.web, as_of))
     accounts = inp.accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name"),
                                    "industry")
     joined = reduce(lambda acc, side: acc.join(side, "account_id", "left"),
@@ -231,8 +234,9 @@ def account_stats_by_load(inp: ScoreInputs) -> DataFrame:
     emails = contact_emails(inp.contacts)
     usage_at = inp.usage.dropDuplicates(["snapshot_date", "user_email"]).withColumn(
         "as_of", F.col("snapshot_date"))
-    usage = usage_stats(emails, usage_at)
-    web = web_stats(emails, loads_at(inp.web, dates))
+    by_date = ("account_id", "as_of")
+    usage = usage_stats(emails, usage_at, by_date)
+    web = web_stats(emails, loads_at(inp.web, dates), by_date)
     accounts = inp.accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name"),
                                    "industry")
     per_account = reduce(lambda acc, side: acc.join(side, "account_id", "left"),
