@@ -71,8 +71,8 @@ def at_risk_accounts(stats: DataFrame, trends_now: DataFrame, as_of, k: int = 10
     cand = (s.where(F.col("health_score") < 40).join(t, "account_id", "left")
             .withColumns({
                 "days_since_login": days,
-                "adoption_falling": F.coalesce(F.col("change_adoption") < 0, F.lit(False)),
-                "stale_login": F.coalesce(days > 14, F.lit(False)),
+                "adoption_falling": F.col("change_adoption") < 0,
+                "stale_login": days > 14,
                 "web_falling": F.coalesce(F.col("change_web_engagement") < 0, F.lit(False)),
             }))
     order = [F.col("escalated_cases").desc(), F.col("days_since_login").desc_nulls_last(),

@@ -8,6 +8,12 @@ from pyspark.sql import types as T
 
 #: Date format of exported and imported files.
 DATE_FORMAT = "yyyy-MM-dd"
+#: Timestamp formats of exported and imported files, with microseconds so nothing is lost:
+#: zoned timestamps carry their offset, local (NTZ) timestamps none.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_TEXT_FORMATS = {"dateFormat": DATE_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
+                 "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -21,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     # The parser hands an unquoted empty field over as nullValue and a quoted one
     # as emptyValue; a nullValue no text can hold keeps the two apart.
     reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("dateFormat", DATE_FORMAT).option("nullValue", "\u0000").option("emptyValue", ""))
+              .options(**_TEXT_FORMATS).option("nullValue", "\u0000").option("emptyValue", ""))
     if schema is not None:
         return reader.schema(schema).csv(path)
     df = reader.option("inferSchema", True).csv(path)
@@ -37,14 +43,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("dateFormat", DATE_FORMAT).option("emptyValue", '""')
+     .options(**_TEXT_FORMATS).option("emptyValue", '""')
      .csv(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
               multi_line: bool = False) -> DataFrame:
     """JSON Lines (or one JSON array per file with ``multi_line``); a missing path is an error."""
-    reader = spark.read.option("multiLine", multi_line).option("dateFormat", DATE_FORMAT)
+    reader = spark.read.option("multiLine", multi_line).options(**_TEXT_FORMATS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -52,7 +58,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 def write_json(df: DataFrame, path: str) -> None:
     """JSON Lines in UTF-8, nulls written as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).option("dateFormat", DATE_FORMAT).json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", False).options(**_TEXT_FORMATS).json(path)
 
 
 def from_rows(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
