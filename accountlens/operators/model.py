@@ -178,7 +178,7 @@ def ensure_model(spark: SparkSession, spec: ModelSpec, rows: DataFrame, namespac
     stored as table properties.
     """
     qualified = f"`{namespace}`.`{spec.name}`"
-    if spark.catalog.tableExists(spec.name, namespace):
+    if spark.catalog.tableExists(f"{namespace}.{spec.name}"):
         props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
         existing = spark.table(qualified).schema
         issues = schema_issues(spec, existing, props.get("model.category", ""))
