@@ -74,11 +74,7 @@ def json_round_trip(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 def _round_trip_row(name: str, original: DataFrame, back: DataFrame, key: str) -> DataFrame:
-    written = original.agg(F.count(F.lit(1)).alias("rows_written"))
-    matched = files.multiset_matches(original, back)
-    both = written.select(F.lit(name).alias(key), "rows_written").join(
-        matched.withColumn(key, F.lit(name)), key)
-    return both.select(key, F.col("rows_written").cast("long"), F.col("rows_matched").cast("long"))
+    return files.multiset_matches(original, back).select(F.lit(name).alias(key), "rows_written", "rows_matched")
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,14 +101,16 @@ def external_load(spark: SparkSession, source_dir: str, namespace: str = "raw",
     for name in EXTERNAL_TABLES:
         df = read_table(spark, source_dir, name)
         qualified = files.write_table(files.ingest_raw(df, name, name), namespace, name)
-        read = df.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
-        written = spark.table(qualified).agg(F.count(F.lit(1)).alias("rows_written")).withColumn(
-            "table_name", F.lit(name))
-        parts.append(read.join(written, "table_name"))
+        read = df.agg(F.count(F.lit(1)).alias("rows_read"), F.lit(None).cast("long").alias("rows_written"))
+        written = spark.table(qualified).agg(F.lit(None).cast("long").alias("rows_read"),
+                                             F.count(F.lit(1)).alias("rows_written"))
+        parts.append(read.unionByName(written).select(F.lit(name).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", F.col("rows_read").cast("long"), F.col("rows_written").cast("long"))
+    # Two single-count rows per table, merged by name without a join.
+    return out.groupBy("table_name").agg(F.max("rows_read").cast("long").alias("rows_read"),
+                                         F.max("rows_written").cast("long").alias("rows_written"))
 
 
 def table_counts(spark: SparkSession, source_dir: str, tables=COUNTED_TABLES) -> DataFrame:

@@ -119,18 +119,20 @@ def list_tables(spark: SparkSession, namespace: str) -> list[str]:
 
 
 def multiset_matches(original: DataFrame, round_trip: DataFrame) -> DataFrame:
-    """Rows of ``round_trip`` equal to an original row, counted with multiplicity.
-
-    Both sides are counted per distinct row (null-safe) and the smaller count
-    is taken per row; summed, this equals the row count exactly when the two
-    are the same multiset. Returns one row with ``rows_matched``.
+    """Row count of ``original`` and rows of ``round_trip`` equal to an original row, with multiplicity.
+
+    Both sides are stacked with a side tag and counted per distinct row in
+    one aggregate (grouping treats nulls as equal); the smaller of the two
+    counts is taken per row. Summed, it equals the row count exactly when
+    the two are the same multiset. One shuffle, combined map-side, so many
+    copies of one row cost no more than one. Returns one row with
+    ``rows_written`` and ``rows_matched``.
     """
     cols = original.columns
-    a = original.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_a"))
-    b = round_trip.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_b"))
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    joined = a.join(b, cond)
-    return joined.agg(F.coalesce(F.sum(F.least("n_a", "n_b")), F.lit(0)).cast("long").alias("rows_matched"))
+    side = "__side"
+    both = (original.select(*cols, F.lit(0).alias(side))
+            .unionByName(round_trip.select(*cols, F.lit(1).alias(side))))
+    per_row = both.groupBy(*cols).agg(F.count_if(F.col(side) == 0).alias("n_a"),
+                                      F.count_if(F.col(side) == 1).alias("n_b"))
+    return per_row.agg(F.coalesce(F.sum("n_a"), F.lit(0)).cast("long").alias("rows_written"),
+                       F.coalesce(F.sum(F.least("n_a", "n_b")), F.lit(0)).cast("long").alias("rows_matched"))

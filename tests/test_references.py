@@ -5,7 +5,9 @@ other job is compared on the smallest generated tables and on the odd tables,
 which hold nulls, repeated rows and repeated keys.
 """
 
+import contextlib
 import importlib
+import io
 
 import pytest
 
@@ -18,6 +20,17 @@ PLAN_MODULES = ["actions", "activity", "identity", "links", "loading", "model",
 OTHER_JOBS = [n for n in reference_sql_names() if n not in SCORE_JOBS]
 
 
+#: Plan nodes that mean rows cross into Python one at a time, or all pairs are formed.
+FORBIDDEN_PLAN_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def physical_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
 def params(name, tables):
     """Deploying the model reports ``created`` only into an empty namespace, so each run gets its own."""
     return {"namespace": f"model_{tables}"} if name == "model_deploy" else {}
@@ -38,7 +51,10 @@ def test_every_reference_has_a_job():
 
 @pytest.mark.parametrize("name", OTHER_JOBS)
 def test_smallest_tables_match_reference(spark, sf0001, name):
-    assert_matches(job(name)(spark, sf0001, **params(name, "smallest")), sf0001, reference_sql(name))
+    df = job(name)(spark, sf0001, **params(name, "smallest"))
+    plan = physical_plan(df)
+    assert not [n for n in FORBIDDEN_PLAN_NODES if n in plan], plan
+    assert_matches(df, sf0001, reference_sql(name))
 
 
 @pytest.mark.parametrize("name", OTHER_JOBS)
