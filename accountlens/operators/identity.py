@@ -20,7 +20,7 @@ convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accountlens.functions import is_shared_mailbox, normalize_email
@@ -85,12 +85,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``ident``. Nodes sharing an identifier are connected, transitively.
     Returns ``node`` and ``label``.
 
+    A node with a single identifier (most web and product parties, and CRM
+    contacts with one e-mail) can never connect two identifiers, so only the
+    nodes with two or more take part in the rounds; each identifier brings in
+    its smallest single-identifier node as a seed label. Afterwards every
+    single-identifier node takes its identifier's final label and a node
+    without identifiers keeps its own. The rounds thus shuffle only the
+    multi-identifier core, however many leaves hang off it.
+
     Each round is written once as Parquet under ``work`` (by default a new
     folder of the shared checkpoint folder) and read back, which cuts the
     lineage without computing the round twice. The old label travels
-    through the round's aggregate, so spotting a change needs no extra join,
-    and the pointer jump looks labels up in the previous, already written
-    round.
+    through the round's aggregate and changes are counted as the round is
+    written, so spotting convergence needs no extra join or job; the pointer
+    jump looks labels up in the previous, already written round.
     """
     spark = nodes.sparkSession
     root = work or work_dir(spark, "connected_components")
@@ -100,20 +108,37 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         return spark.read.parquet(f"{root}/{name}")
 
     edges = save(edges.select("node", "ident").distinct(), "edges")
-    labels = save(nodes.select("node").distinct().withColumn("label", F.col("node")), "round=0")
+    degree = edges.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    core_edges = save(edges.join(degree.where(F.col("degree") > 1), "node").select("node", "ident"), "core_edges")
+    leaf_edges = edges.join(degree.where(F.col("degree") == 1), "node").select("node", "ident")
+    seeds = leaf_edges.groupBy("ident").agg(F.min("node").alias("label"))
+    core_seeds = save(seeds.join(core_edges.select("ident").distinct(), "ident"), "core_seeds")
+
+    def ident_labels(labels: DataFrame, extra: DataFrame) -> DataFrame:
+        """Smallest label per identifier over its core nodes and its seed."""
+        return (core_edges.join(labels, "node").select("ident", "label").unionByName(extra)
+                .groupBy("ident").agg(F.min("label").alias("label")))
+
+    labels = core_edges.select("node").distinct().withColumn("label", F.col("node"))
     for r in range(1, max_rounds + 1):
-        ident_min = edges.join(labels, "node").groupBy("ident").agg(F.min("label").alias("m"))
-        proposed = (edges.join(ident_min, "ident")
+        ident_min = ident_labels(labels, core_seeds).withColumnRenamed("label", "m")
+        proposed = (core_edges.join(ident_min, "ident")
                     .select("node", F.col("m").alias("label"), F.lit(None).cast("string").alias("old"))
                     .unionByName(labels.select("node", "label", F.col("label").alias("old")))
                     .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (proposed.join(parent, "label", "left")
                   .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
-        written = save(jumped.withColumn("changed", F.col("label") != F.col("old")), f"round={r}")
-        labels = written.select("node", "label")
-        if written.where(F.col("changed")).limit(1).count() == 0:
-            return labels
+        # The changed labels are counted while the round is written, not by a second job.
+        watch = Observation(f"round={r}")
+        labels = save(jumped.observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+                      .select("node", "label"), f"round={r}")
+        if watch.get["changed"] == 0:
+            final = ident_labels(labels, seeds)
+            leaves = leaf_edges.join(final, "ident").select("node", "label")
+            alone = (nodes.select("node").distinct().join(edges.select("node"), "node", "left_anti")
+                     .withColumn("label", F.col("node")))
+            return labels.unionByName(leaves).unionByName(alone)
     raise ResolutionDidNotConverge(f"labels still changing after {max_rounds} rounds")
 
 
