@@ -85,13 +85,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``ident``. Nodes sharing an identifier are connected, transitively.
     Returns ``node`` and ``label``.
 
-    A node with a single identifier (most web and product parties, and CRM
-    contacts with one e-mail) can never connect two identifiers, so only the
-    nodes with two or more take part in the rounds; each identifier brings in
-    its smallest single-identifier node as a seed label. Afterwards every
-    single-identifier node takes its identifier's final label and a node
-    without identifiers keeps its own. The rounds thus shuffle only the
-    multi-identifier core, however many leaves hang off it.
+    An identifier held by one node connects nothing and is dropped first. A
+    node left with a single identifier (most web and product parties, and
+    CRM contacts with one e-mail) can never connect two identifiers, so only
+    the nodes with two or more take part in the rounds; each identifier
+    brings in its smallest single-identifier node as a seed label.
+    Afterwards every single-identifier node takes its identifier's final
+    label and a node without shared identifiers keeps its own. The rounds
+    thus shuffle only the multi-identifier core, however many leaves hang
+    off it.
 
     Each round is written once as Parquet under ``work`` (by default a new
     folder of the shared checkpoint folder) and read back, which cuts the
@@ -107,10 +109,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         df.write.mode("overwrite").parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    edges = save(edges.select("node", "ident").distinct(), "edges")
+    distinct = edges.select("node", "ident").distinct()
+    shared = distinct.groupBy("ident").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    edges = save(distinct.join(shared, "ident", "left_semi"), "edges")
     degree = edges.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    core_edges = save(edges.join(degree.where(F.col("degree") > 1), "node").select("node", "ident"), "core_edges")
-    leaf_edges = edges.join(degree.where(F.col("degree") == 1), "node").select("node", "ident")
+    core_edges = save(edges.join(degree.where(F.col("degree") > 1), "node", "left_semi"), "core_edges")
+    leaf_edges = edges.join(degree.where(F.col("degree") == 1), "node", "left_semi")
     seeds = leaf_edges.groupBy("ident").agg(F.min("node").alias("label"))
     core_seeds = save(seeds.join(core_edges.select("ident").distinct(), "ident"), "core_seeds")
 
