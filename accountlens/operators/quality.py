@@ -133,6 +133,26 @@ def audit_rows(accounts: DataFrame, users: DataFrame, run_id: str, output: str,
                       "fields", F.array(*[F.lit(s) for s in sorted(sources)]).alias("sources"))
 
 
+def flag_late_changes(changes: DataFrame, key: str = "account_id", version: str = "modstamp",
+                      arrival: str = "received_at", tie: str = "change_id") -> DataFrame:
+    """``changes`` (one row per change) with ``late``: a newer version of the key had arrived before it.
+
+    The running maximum of ``version`` in arrival order is split in two so
+    that no key's whole history lands in one task: a running maximum within
+    each (key, arrival hour) chunk, and the maximum of the key's earlier
+    hours, taken over one pre-aggregated row per key and hour.
+    """
+    with_hour = changes.withColumn("__hour", F.date_trunc("hour", F.col(arrival)))
+    in_hour = Window.partitionBy(key, "__hour").orderBy(arrival, tie).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy(key).orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    hourly = (with_hour.groupBy(key, "__hour").agg(F.max(version).alias("__hour_max"))
+              .select(key, "__hour", F.max("__hour_max").over(earlier_hours).alias("__before")))
+    newest_before = F.greatest(F.col("__before"), F.max(version).over(in_hour))
+    return (with_hour.join(hourly, [key, "__hour"])
+            .withColumn("late", F.coalesce(newest_before > F.col(version), F.lit(False)))
+            .drop("__hour", "__before"))
+
+
 def feed_health(changes: DataFrame, as_of, stale_days: int = 2, drop_ratio: float = 0.5,
                 window_days: int = 7) -> DataFrame:
     """Daily health of a change feed and the alerts it raises.
@@ -149,10 +169,7 @@ def feed_health(changes: DataFrame, as_of, stale_days: int = 2, drop_ratio: floa
     per_change = changes.groupBy("change_id").agg(
         F.count(F.lit(1)).alias("copies"), F.first("account_id").alias("account_id"),
         F.first("modstamp").alias("modstamp"), F.first("received_at").alias("received_at"))
-    by_key = Window.partitionBy("account_id").orderBy("received_at", "change_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    flagged = per_change.withColumn("late", F.coalesce(F.max("modstamp").over(by_key) > F.col("modstamp"),
-                                                       F.lit(False)))
+    flagged = flag_late_changes(per_change)
     daily = (flagged.where(F.to_date("received_at") <= F.lit(as_of))
              .groupBy(F.to_date("received_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("changes"), F.sum(F.col("copies") - 1).cast("long").alias("replays"),
