@@ -61,3 +61,36 @@ def segment_counts(spark: SparkSession, members: DataFrame, names=SEGMENT_NAMES)
     all_names = spark.createDataFrame([(n,) for n in names], "segment string")
     return (all_names.join(F.broadcast(counts), "segment", "left")
             .select("segment", F.coalesce(F.col("members"), F.lit(0)).cast("long").alias("members")))
+
+
+#: Segments from worst to best, for the direction of a transition.
+SEGMENT_ORDER = ("At Risk", "Healthy", "Upsell Ready")
+
+
+def segment_transitions(trends: DataFrame, rules=SCORE_RULES, order=SEGMENT_ORDER) -> DataFrame:
+    """Account loads whose score segment differs from the one at the account's previous load.
+
+    ``trends`` has account_id, as_of, health_score and prev_health_score, one
+    row per account and load (as :func:`accountlens.operators.actions.metric_trends`
+    gives). An account's first load has no previous segment and is never a
+    transition. Returns account_id, as_of, previous_segment, segment,
+    previous_score, health_score and direction (``worse`` or ``better``).
+    Row-wise only: no shuffle beyond the one that built the trends.
+    """
+    def position(c: str) -> Column:
+        expr = None
+        for i, name in enumerate(order):
+            expr = (F.when(F.col(c) == name, F.lit(i)) if expr is None
+                    else expr.when(F.col(c) == name, F.lit(i)))
+        return expr
+
+    now = assign_segment(trends.select("account_id", "as_of", "health_score", "prev_health_score"), rules)
+    before = assign_segment(now.select("account_id", "as_of", F.col("segment").alias("new_segment"),
+                                       F.col("health_score").alias("new_score"),
+                                       F.col("prev_health_score").alias("health_score")), rules)
+    changed = before.where(F.col("segment").isNotNull() & (F.col("segment") != F.col("new_segment")))
+    return changed.select(
+        "account_id", "as_of", F.col("segment").alias("previous_segment"), F.col("new_segment").alias("segment"),
+        F.col("health_score").alias("previous_score"), F.col("new_score").alias("health_score"),
+        F.when(position("new_segment") < position("segment"), F.lit("worse")).otherwise(F.lit("better"))
+        .alias("direction"))

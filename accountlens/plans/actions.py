@@ -26,6 +26,12 @@ def metric_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return actions.metric_trends(scoring.account_stats_by_load(_inputs(spark, source_dir)))
 
 
+def segment_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose score segment changed between consecutive weekly loads, worse or better."""
+    trends = actions.metric_trends(scoring.account_stats_by_load(_inputs(spark, source_dir)))
+    return segments.segment_transitions(trends)
+
+
 def _activity(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return links.contact_activity(t.crm_contacts, scoring.latest_load(t.web_analytics, as_of),
