@@ -256,10 +256,11 @@ def health_value(weights=DEFAULT_WEIGHTS, support: str = "support_health") -> Co
             + ws * F.col(support) + wm * F.col("deal_momentum"))
 
 
-def score_rows(stats: DataFrame, weights=DEFAULT_WEIGHTS, support: str = "support_health") -> DataFrame:
+def score_rows(stats: DataFrame, weights=DEFAULT_WEIGHTS, support: str = "support_health",
+               keys: tuple[str, ...] = ("account_id", "account_name", "industry")) -> DataFrame:
     """The score output: components shown rounded, total from the unrounded ones."""
     return stats.select(
-        "account_id", "account_name", "industry",
+        *keys,
         round_int("product_adoption").alias("product_adoption"),
         round_int("web_engagement").alias("web_engagement"),
         F.col(support).cast("int").alias("support_health"),
@@ -272,6 +273,12 @@ def health_score(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:
     return score_rows(account_stats(inp, as_of), weights)
 
 
+def score_history(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """The score and its rounded components per account at every usage load on or before ``as_of``."""
+    stats = account_stats_by_load(inp).where(F.col("as_of") <= F.lit(as_date(as_of)))
+    return score_rows(stats, weights, keys=("account_id", "as_of", "account_name", "industry"))
+
+
 def with_compat_support(stats: DataFrame) -> DataFrame:
     """Support health as the original join computed it: the penalty repeated per contact and deal row."""
     penalty = ((F.lit(15) * F.col("open_cases") + F.lit(25) * F.col("escalated_cases"))

@@ -40,6 +40,11 @@ def health_score(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> D
     return scoring.health_score(_inputs(spark, source_dir), as_of)
 
 
+def score_history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The health score and its components per account at every weekly load up to ``as_of``."""
+    return scoring.score_history(_inputs(spark, source_dir), as_of)
+
+
 def health_score_compat(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The health score as the original six-table join computed it (support penalty fanned out)."""
     return scoring.health_score_compat(_inputs(spark, source_dir), as_of)
