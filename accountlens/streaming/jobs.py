@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accountlens.operators import activity, profiles, scoring, segments
 from accountlens.operators.profiles import ACCOUNT_PROFILE_COLUMNS
-from accountlens.streaming.snapshots import SnapshotTable
+from accountlens.streaming.snapshots import PartitionedSnapshotTable, SnapshotTable
 
 #: Lateness allowed on event time by the activity rollup, longer than any delay in the feeds.
 ROLLUP_LATENESS = "11 days"
@@ -99,7 +99,9 @@ def stream_activity_rollup(web_events: DataFrame, usage_events: DataFrame, targe
     summed per person and UTC day in a one-day tumbling window. The query
     runs in update mode and each micro-batch replaces the updated
     (person, day) rows of the daily table, so the last open days are kept
-    current instead of waiting for the watermark. Returns the daily table.
+    current instead of waiting for the watermark. The daily table is
+    partitioned by day and a micro-batch rewrites only the days it touches.
+    Returns the daily table.
     """
     events = (activity.daily_events(web_events, usage_events)
               .withColumn("event_time", event_time())
@@ -108,16 +110,13 @@ def stream_activity_rollup(web_events: DataFrame, usage_events: DataFrame, targe
     daily = events.groupBy(F.window("event_time", "1 day"), "user_email", activity.event_day("ts").alias("day")).agg(
         *[F.sum(c).cast("long").alias(c) for c in activity.DAILY_COLUMNS], F.max("ts").alias("last_ts"))
     daily = daily.drop("window")
-    table = SnapshotTable(web_events.sparkSession, target)
-
-    def merge(state, batch):
-        if state is None:
-            return batch
-        kept = state.join(batch.select("user_email", "day"), ["user_email", "day"], "left_anti")
-        return kept.unionByName(batch)
-
-    run_available(daily, checkpoint, {"foreach_batch": table.upsert_batches(merge), "mode": "update"})
-    return table.read()
+    table = PartitionedSnapshotTable(web_events.sparkSession, target, "day")
+    run_available(daily, checkpoint, {"foreach_batch": table.replace_batches(["user_email", "day"]),
+                                      "mode": "update"})
+    state = table.read()
+    if state is None:
+        return daily.sparkSession.createDataFrame([], daily.schema)
+    return state
 
 
 def refresh_insights(changes: DataFrame, inputs: scoring.ScoreInputs, as_of, target: str,

@@ -68,3 +68,70 @@ class SnapshotTable:
             previous = self.read()
             self.commit(merge(previous, batch), batch_id)
         return run
+
+
+class PartitionedSnapshotTable:
+    """A table partitioned by one column whose micro-batches rewrite only the partitions they touch.
+
+    Batch ``n`` writes the new contents of each touched partition under
+    ``data/version=<n>/<column>=<value>`` and then appends one manifest row
+    per touched value; a reader takes, per value, the folder of the latest
+    committed version. A batch id already in the manifest is skipped, so a
+    replayed batch changes nothing, and a batch that failed before its
+    manifest rows were written is simply written again. The work per batch
+    grows with the partitions it touches, not with the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.column = column
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/manifest")
+        except spark_utils.AnalysisException:
+            return None
+
+    def _latest_folders(self, values: list | None = None) -> list[str]:
+        m = self._manifest()
+        if m is None:
+            return []
+        if values is not None:
+            m = m.where(F.col("value").isin(values))
+        # One row per partition value: a short list of folder names, not table rows.
+        latest = m.groupBy("value").agg(F.max("version").alias("version")).collect()
+        return [f"{self.root}/data/version={r['version']}/{self.column}={r['value']}" for r in latest]
+
+    def read(self, values: list | None = None) -> DataFrame | None:
+        """The current rows (of the partitions in ``values`` only, when given), or None if none are committed."""
+        folders = self._latest_folders(values)
+        if not folders:
+            return None
+        df = self.spark.read.option("basePath", f"{self.root}/data").parquet(*folders)
+        return df.drop("version").withColumn(self.column, F.col(self.column).cast("date"))
+
+    def replace_batches(self, keys: list[str]):
+        """A ``foreachBatch`` function: each batch row replaces the stored row with the same ``keys``.
+
+        ``keys`` must include the partition column, so every replaced row
+        lives in a partition the batch touches.
+        """
+        def run(batch: DataFrame, batch_id: int) -> None:
+            m = self._manifest()
+            if m is not None and m.where(F.col("version") == batch_id).limit(1).count() > 0:
+                return
+            # The distinct partition values of one micro-batch: a handful of days.
+            touched = [r[0].isoformat() for r in batch.select(self.column).distinct().collect()]
+            if not touched:
+                return
+            current = self.read(touched)
+            merged = batch if current is None else (
+                current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
+            # Rebalancing on the partition column gives about one file per partition value;
+            # adaptive execution still splits a value that holds too many rows.
+            merged.hint("rebalance", self.column).write.mode("overwrite").partitionBy(self.column).parquet(
+                f"{self.root}/data/version={batch_id}")
+            entries = self.spark.createDataFrame([(batch_id, v) for v in touched], "version long, value string")
+            entries.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        return run

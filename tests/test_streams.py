@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from accountlens.operators import profiles
+from pyspark.sql import functions as F
+
+from accountlens.operators import activity, profiles
 from accountlens.sources.tables import SCHEMAS
 from accountlens.streaming import jobs
 
@@ -67,3 +69,40 @@ def test_append_keeps_one_row_per_event_across_restarts(spark, tmp_path):
     # Redeliveries of 1 and 2, out of event-time order, with a new event 3 older than both.
     drop_file(spark, feed, [event(2, 5), event(3, -600), event(1, 0)], "usage_events")
     assert run() == [1, 2, 3]
+
+
+def page_view(eid, day, hour, email="ann@acme.example", page="demo"):
+    t = dt.datetime(2026, 3, day, hour, 0)
+    row = {"event_id": eid, "ts": t, "received_at": t + dt.timedelta(minutes=5), "user_email": email,
+           "anonymous_id": "anon", "page_type": page, "url": "https://acme.example/x", "session_id": "s1",
+           "duration_seconds": 30, "user_agent": "test"}
+    return tuple(row.get(f.name) for f in SCHEMAS["web_events"].fields)
+
+
+def daily_rows(df):
+    return sorted(tuple(r) for r in df.select("user_email", "day", *activity.DAILY_COLUMNS).collect())
+
+
+def test_activity_rollup_rewrites_only_touched_days(spark, tmp_path):
+    web_feed, usage_feed, root = str(tmp_path / "web"), str(tmp_path / "usage"), str(tmp_path / "rollup")
+    first = [page_view(1, 1, 9), page_view(2, 2, 9, page="product"), page_view(3, 3, 9, email="bo@acme.example")]
+    second = [page_view(4, 2, 18), page_view(2, 2, 9, page="product")]   # day 2 again, with a redelivery
+    drop_file(spark, web_feed, first, "web_events")
+    drop_file(spark, usage_feed, [event(10, 60 * 24)], "usage_events")
+
+    def run():
+        web = spark.readStream.schema(SCHEMAS["web_events"]).option("maxFilesPerTrigger", 1).parquet(web_feed)
+        usage = spark.readStream.schema(SCHEMAS["usage_events"]).parquet(usage_feed)
+        return jobs.stream_activity_rollup(web, usage, f"{root}/table", f"{root}/checkpoint")
+
+    run()
+    drop_file(spark, web_feed, second, "web_events")
+    got = run()
+
+    web_all = spark.createDataFrame(first + second, SCHEMAS["web_events"])
+    usage_all = spark.createDataFrame([event(10, 60 * 24)], SCHEMAS["usage_events"])
+    assert daily_rows(got) == daily_rows(activity.daily_person_activity(web_all, usage_all))
+
+    manifest = spark.read.parquet(f"{root}/table/manifest")
+    last = manifest.agg(F.max("version")).first()[0]
+    assert [r.value for r in manifest.where(F.col("version") == last).collect()] == ["2026-03-02"]
