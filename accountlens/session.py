@@ -8,9 +8,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Target size of one shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+#: Most shuffle partitions :func:`shuffle_partitions_for` proposes.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Shuffle partitions for a job reading ``input_bytes`` on ``cores`` cores.
+
+    One partition per advisory size of input (so a partition fits in an
+    executor's memory even before adaptive execution coalesces it), at least
+    two waves of tasks and at most :data:`MAX_SHUFFLE_PARTITIONS`.
+    """
+    by_size = -(-int(input_bytes) // ADVISORY_PARTITION_BYTES)
+    return max(2 * cores, min(by_size, MAX_SHUFFLE_PARTITIONS))
+
+
 def build_session(master: str | None = None, app_name: str = "accountlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and the UI off."""
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and the UI off.
+
+    Shuffles start from ``shuffle_partitions`` partitions, or from
+    :func:`shuffle_partitions_for` ``input_bytes`` when only that is given,
+    and adaptive execution coalesces them to about 256 MiB each and splits
+    skewed join partitions. Settings already made on the cluster win.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,6 +46,14 @@ def build_session(master: str | None = None, app_name: str = "accountlens",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
+    conf = spark.sparkContext.getConf()
+    if not conf.contains("spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
+        # Coalesce towards the advisory size rather than towards the default parallelism.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    if input_bytes and not shuffle_partitions and not conf.contains("spark.sql.shuffle.partitions"):
+        n = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
     ensure_checkpoint_dir(spark)
     return spark
 
