@@ -7,6 +7,7 @@ its rendered text. No text generation is involved.
 
 from __future__ import annotations
 
+import dataclasses
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions import round_int
 from accountlens.operators.rankings import top_k
-from accountlens.operators.scoring import as_date, health_value
+from accountlens.operators.scoring import ScoreInputs, account_stats_by_load, as_date, health_value
 
 FACT_COLUMNS = ("account_id", "page_views", "demo_visits", "adoption", "api_calls", "last_login",
                 "open_cases", "escalated_cases", "open_deals", "open_amount")
@@ -47,6 +48,24 @@ def trends_at(trends: DataFrame, as_of) -> DataFrame:
     return trends.where(F.col("as_of") == F.lit(as_date(as_of)))
 
 
+def trends_now(inp: ScoreInputs, as_of) -> DataFrame:
+    """The trend row of each account at ``as_of``, read from the only two usage loads it needs.
+
+    A trend at ``as_of`` compares the load at ``as_of`` with the load before
+    it, so the usage summary is cut to the two latest load dates on or
+    before ``as_of`` (a filter the Parquet scan applies) instead of scoring
+    every load in the history. Same rows as
+    ``trends_at(metric_trends(account_stats_by_load(inp)), as_of)``.
+    """
+    as_of = as_date(as_of)
+    # At most two load dates come back to the driver.
+    last_two = [r[0] for r in (inp.usage.where(F.col("snapshot_date") <= F.lit(as_of))
+                               .select("snapshot_date").distinct()
+                               .orderBy(F.col("snapshot_date").desc()).limit(2).collect())]
+    usage = inp.usage.where(F.col("snapshot_date").isin(last_two))
+    return trends_at(metric_trends(account_stats_by_load(dataclasses.replace(inp, usage=usage))), as_of)
+
+
 def most_active_contact(activity: DataFrame) -> DataFrame:
     """Per account: the contact with most API calls, then most page views, then smallest id.
 

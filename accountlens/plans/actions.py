@@ -52,7 +52,7 @@ def _strict_members(stats: DataFrame) -> DataFrame:
 def at_risk_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Ranked At Risk accounts with their four risk signals."""
     inp = _inputs(spark, source_dir)
-    trends = actions.trends_at(actions.metric_trends(scoring.account_stats_by_load(inp)), as_of)
+    trends = actions.trends_now(inp, as_of)
     return actions.at_risk_accounts(scoring.account_stats(inp, as_of), trends, as_of, k)
 
 
@@ -60,7 +60,7 @@ def upsell_candidates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     """Ranked Upsell Ready accounts with their readiness evidence."""
     inp = _inputs(spark, source_dir)
     stats = scoring.account_stats(inp, as_of)
-    trends = actions.trends_at(actions.metric_trends(scoring.account_stats_by_load(inp)), as_of)
+    trends = actions.trends_now(inp, as_of)
     return actions.upsell_candidates(stats, _strict_members(stats), trends, k)
 
 
@@ -68,7 +68,7 @@ def next_best_actions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     """Recommended actions per account with their priority."""
     inp = _inputs(spark, source_dir)
     stats = scoring.account_stats(inp, as_of)
-    trends = actions.trends_at(actions.metric_trends(scoring.account_stats_by_load(inp)), as_of)
+    trends = actions.trends_now(inp, as_of)
     return actions.next_best_actions(stats, trends, _strict_members(stats))
 
 
