@@ -11,7 +11,7 @@ from accountlens.sources import files
 from accountlens.sources.tables import SCHEMAS, SourceTables, table_path
 
 #: Source tables checked by :func:`validate_model`, with the model name and key they must satisfy.
-SOURCE_CONTRACTS = (
+SOURCE_SPECS = (
     ("account", "crm_accounts", ("id",)),
     ("individual", "crm_contacts", ("id",)),
     ("sales_order", "crm_opportunities", ("id",)),
@@ -67,7 +67,7 @@ def validate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     parts = [model.validate_model(spark.read.parquet(table_path(source_dir, table)),
                                   source_spec(name, table, key))
-             for name, table, key in SOURCE_CONTRACTS]
+             for name, table, key in SOURCE_SPECS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
