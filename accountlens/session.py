@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 #: Target size of one shuffle partition after adaptive coalescing.
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+#: Spark's bundled state store that keeps streaming state off the heap and checkpoints it incrementally.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Most shuffle partitions :func:`shuffle_partitions_for` proposes.
 MAX_SHUFFLE_PARTITIONS = 100_000
 
@@ -32,7 +34,8 @@ def build_session(master: str | None = None, app_name: str = "accountlens",
     Shuffles start from ``shuffle_partitions`` partitions, or from
     :func:`shuffle_partitions_for` ``input_bytes`` when only that is given,
     and adaptive execution coalesces them to about 256 MiB each and splits
-    skewed join partitions. Settings already made on the cluster win.
+    skewed join partitions. Streaming state goes to the RocksDB state store.
+    Settings already made on the cluster win.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -51,6 +54,9 @@ def build_session(master: str | None = None, app_name: str = "accountlens",
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
         # Coalesce towards the advisory size rather than towards the default parallelism.
         spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    if not conf.contains("spark.sql.streaming.stateStore.providerClass"):
+        # Streaming state (seen event ids, open windows) kept in RocksDB rather than on the JVM heap.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if input_bytes and not shuffle_partitions and not conf.contains("spark.sql.shuffle.partitions"):
         n = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
         spark.conf.set("spark.sql.shuffle.partitions", str(n))
