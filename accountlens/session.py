@@ -91,3 +91,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for the outputs of one run of ``job``, under the shared folder."""
     return f"{ensure_checkpoint_dir(spark)}/accountlens/{job}/{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made under :func:`work_dir`, on whatever file system it lies."""
+    if "/accountlens/" not in folder:
+        raise ValueError(f"{folder} is no working folder")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
