@@ -305,8 +305,11 @@ def marked(parser: Parser, page: Page) -> np.ndarray | None:
 def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = SAMPLE_PAGES,
         layouts: int = DRESSED_PAGES) -> Labeller:
     """Train on at most ``most`` pages, taken in a repeatable hash order, and ``layouts`` invented layouts."""
-    chosen = (pages.where(F.col(html_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-              .orderBy(F.xxhash64("id"), "id", F.xxhash64("html")).limit(most).collect())
+    known = pages.where(F.col(html_col).isNotNull()).select(
+        F.xxhash64(id_col, html_col).alias("key"), F.col(html_col).alias("html"))
+    # The keys are chosen alone, so that no other page travels to the driver.
+    keys = known.select("key").distinct().orderBy("key").limit(most)
+    chosen = known.join(F.broadcast(keys), "key").dropDuplicates(["key"]).orderBy("key").collect()
     parser, random, sequences = Parser(), np.random.default_rng(5), []
     read = [parser.parse(r["html"][:200_000]) for r in chosen]  # a page to learn from needn't be whole
     texts = [t for p in read for t in p.texts] or ["Text."]
