@@ -115,20 +115,22 @@ def active_users(usage: DataFrame) -> DataFrame:
 DAILY_COLUMNS = ("page_views", "product_pages", "demo_visits", "api_calls", "logins")
 
 
-def daily_events(web_events: DataFrame, usage_events: DataFrame) -> DataFrame:
+def daily_events(web_events: DataFrame, usage_events: DataFrame, once=unique_events,
+                 also: tuple[str, ...] = ()) -> DataFrame:
     """Both feeds, one row per event, on one schema of per-event measures.
 
     Columns: feed, event_id, user_email (the person), ts and the daily
-    measures as 0/1 flags or amounts.
+    measures as 0/1 flags or amounts. ``once`` removes redelivered events from
+    a feed; ``also`` names columns that it adds and that are passed on.
     """
-    web = unique_events(web_events, ["user_email", "ts", "page_type"]).select(
-        F.lit("web").alias("feed"), "event_id", person().alias("user_email"), "ts",
+    web = once(web_events, ["user_email", "ts", "page_type"]).select(
+        F.lit("web").alias("feed"), "event_id", *also, person().alias("user_email"), "ts",
         F.lit(1).alias("page_views"),
         (F.col("page_type") == "product").cast("int").alias("product_pages"),
         (F.col("page_type") == "demo").cast("int").alias("demo_visits"),
         F.lit(0).alias("api_calls"), F.lit(0).alias("logins"))
-    usage = unique_events(usage_events, ["user_email", "ts", "event_type", "api_calls"]).select(
-        F.lit("usage").alias("feed"), "event_id", person().alias("user_email"), "ts",
+    usage = once(usage_events, ["user_email", "ts", "event_type", "api_calls"]).select(
+        F.lit("usage").alias("feed"), "event_id", *also, person().alias("user_email"), "ts",
         F.lit(0).alias("page_views"), F.lit(0).alias("product_pages"), F.lit(0).alias("demo_visits"),
         F.coalesce(F.col("api_calls"), F.lit(0)).alias("api_calls"),
         (F.col("event_type") == "login").cast("int").alias("logins"))

@@ -1,40 +1,22 @@
 """Identity resolution: contact points, exact and rule-based matching, profiles and reports.
 
-Transitive matching is a connected-components problem on the bipartite
-graph of parties and identifiers. :func:`connected_components` solves it
-with min-label propagation plus pointer jumping (after Kiveris et al.,
-"Connected Components in MapReduce and Beyond", 2014):
-
-1. each identifier takes the smallest label among its parties (a partial
-   aggregate, so a hot identifier such as a shared mailbox is combined
-   map-side instead of being self-joined into all pairs),
-2. each party takes the smallest label among its identifiers and itself,
-3. each party jumps to its label's label.
-
-Labels only decrease and always name a member of the component, so at the
-fixed point every component carries its smallest member. Each round's
-labels are written to the shared checkpoint folder to cut the lineage; the
-driver sees one count per round and fails if ``max_rounds`` pass without
-convergence.
+Transitive matching is a connected-components problem on the graph of parties
+and the identifiers they share, see :mod:`accountlens.operators.graph`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions import is_shared_mailbox, normalize_email
 from accountlens.functions.columns import SHARED_LOCAL_PARTS
-from accountlens.session import work_dir
+from accountlens.operators.graph import components, stars
 
 #: Order in which sources give profile fields.
 SOURCE_ORDER = ("crm", "product", "web")
 
 
-class ResolutionDidNotConverge(RuntimeError):
-    """Raised when label propagation is still changing after ``max_rounds`` rounds."""
-
-
 def contact_points(contacts: DataFrame, web: DataFrame, usage: DataFrame) -> DataFrame:
     """One individual and one e-mail contact point per source row, e-mails as stored."""
     crm = contacts.select(F.concat(F.col("id"), F.lit("_email")).alias("contact_point_id"),
@@ -77,73 +59,20 @@ def resolve_exact(points: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_sources"), F.lit(1)).cast("int").alias("n_sources")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                         work: str | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node of each node's component in a node/identifier graph.
 
     ``nodes`` has column ``node`` (string); ``edges`` has ``node`` and
     ``ident``. Nodes sharing an identifier are connected, transitively.
     Returns ``node`` and ``label``.
 
-    An identifier held by one node connects nothing and is dropped first. A
-    node left with a single identifier (most web and product parties, and
-    CRM contacts with one e-mail) can never connect two identifiers, so only
-    the nodes with two or more take part in the rounds; each identifier
-    brings in its smallest single-identifier node as a seed label.
-    Afterwards every single-identifier node takes its identifier's final
-    label and a node without shared identifiers keeps its own. The rounds
-    thus shuffle only the multi-identifier core, however many leaves hang
-    off it.
-
-    Each round is written once as Parquet under ``work`` (by default a new
-    folder of the shared checkpoint folder) and read back, which cuts the
-    lineage without computing the round twice. The old label travels
-    through the round's aggregate and changes are counted as the round is
-    written, so spotting convergence needs no extra join or job; the pointer
-    jump looks labels up in the previous, already written round.
+    Each identifier connects its nodes to the smallest of them, so one that
+    very many nodes share gives one edge per node and an identifier held by one
+    node gives none.
     """
-    spark = nodes.sparkSession
-    root = work or work_dir(spark, "connected_components")
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    distinct = edges.select("node", "ident").distinct()
-    shared = distinct.groupBy("ident").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    edges = save(distinct.join(shared, "ident", "left_semi"), "edges")
-    degree = edges.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    core_edges = save(edges.join(degree.where(F.col("degree") > 1), "node", "left_semi"), "core_edges")
-    leaf_edges = edges.join(degree.where(F.col("degree") == 1), "node", "left_semi")
-    seeds = leaf_edges.groupBy("ident").agg(F.min("node").alias("label"))
-    core_seeds = save(seeds.join(core_edges.select("ident").distinct(), "ident"), "core_seeds")
-
-    def ident_labels(labels: DataFrame, extra: DataFrame) -> DataFrame:
-        """Smallest label per identifier over its core nodes and its seed."""
-        return (core_edges.join(labels, "node").select("ident", "label").unionByName(extra)
-                .groupBy("ident").agg(F.min("label").alias("label")))
-
-    labels = core_edges.select("node").distinct().withColumn("label", F.col("node"))
-    for r in range(1, max_rounds + 1):
-        ident_min = ident_labels(labels, core_seeds).withColumnRenamed("label", "m")
-        proposed = (core_edges.join(ident_min, "ident")
-                    .select("node", F.col("m").alias("label"), F.lit(None).cast("string").alias("old"))
-                    .unionByName(labels.select("node", "label", F.col("label").alias("old")))
-                    .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (proposed.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
-        # The changed labels are counted while the round is written, not by a second job.
-        watch = Observation(f"round={r}")
-        labels = save(jumped.observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed"))
-                      .select("node", "label"), f"round={r}")
-        if watch.get["changed"] == 0:
-            final = ident_labels(labels, seeds)
-            leaves = leaf_edges.join(final, "ident").select("node", "label")
-            alone = (nodes.select("node").distinct().join(edges.select("node"), "node", "left_anti")
-                     .withColumn("label", F.col("node")))
-            return labels.unionByName(leaves).unionByName(alone)
-    raise ResolutionDidNotConverge(f"labels still changing after {max_rounds} rounds")
+    labels = components(stars(edges.select("node", "ident").distinct(), "node", "ident"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
 
 
 def resolution_parties(contacts: DataFrame, web: DataFrame, usage: DataFrame,
@@ -170,7 +99,7 @@ def resolution_parties(contacts: DataFrame, web: DataFrame, usage: DataFrame,
 
 
 def resolve_rules(contacts: DataFrame, web: DataFrame, usage: DataFrame,
-                  rules=("party_id", "email"), max_rounds: int = 64) -> DataFrame:
+                  rules=("party_id", "email")) -> DataFrame:
     """Resolve parties into persons by an ordered rule list, merging transitively across rules.
 
     ``party_id`` links the identifiers of one party; ``email`` links parties
@@ -190,16 +119,16 @@ def resolve_rules(contacts: DataFrame, web: DataFrame, usage: DataFrame,
     edges = edge_sets[0]
     for e in edge_sets[1:]:
         edges = edges.unionByName(e)
-    labels = connected_components(parties, edges, max_rounds)
+    labels = connected_components(parties, edges)
     links = parties.join(labels, "node").select("source", "party_id", F.col("label").alias("unified_id"))
     sizes = links.groupBy("unified_id").agg(F.count(F.lit(1)).alias("n_members"))
     return links.join(sizes, "unified_id").select("source", "party_id", "unified_id", "n_members")
 
 
-def identity_links(contacts: DataFrame, web: DataFrame, usage: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_links(contacts: DataFrame, web: DataFrame, usage: DataFrame) -> DataFrame:
     """One row per party with its unified person: shared normalised e-mail, transitively."""
     parties, edges = resolution_parties(contacts, web, usage)
-    labels = connected_components(parties, edges, max_rounds)
+    labels = connected_components(parties, edges)
     return parties.join(labels, "node").select("source", "party_id", F.col("label").alias("unified_id"))
 
 

@@ -188,3 +188,30 @@ def feed_health(changes: DataFrame, as_of, stale_days: int = 2, drop_ratio: floa
         F.when((F.col("day") == F.lit(as_of)) & (F.datediff(F.lit(as_of), last_day) > stale_days),
                F.lit("stale_feed"))))
     return full.withColumn("alerts", alerts)
+
+
+def run_alerts(runs: DataFrame, as_of, min_drop: float = 0.1, max_age: int = 7) -> DataFrame:
+    """One row per alert from a log of job runs, copies of a run counted once.
+
+    ``failed_run``: a run that failed. ``match_rate_drop``: a succeeded run
+    whose match rate is at least ``min_drop`` below that of the job's previous
+    one; ``value`` is the drop. ``stale_metric``: a job whose newest metric is
+    more than ``max_age`` days older than ``as_of``; ``value`` is its age.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    runs = runs.where(F.to_date("started_at") <= day).distinct()
+    columns = ("run_id", "job_name", "started_at")
+    failed = runs.where(F.col("status") == "failed").select(
+        F.lit("failed_run").alias("alert"), *columns, F.lit(None).cast("double").alias("value"))
+    done = runs.where(F.col("status") == "succeeded")
+    # A job runs some thousand times a year, so its runs fit in one task.
+    before = F.lag("match_rate").over(Window.partitionBy("job_name").orderBy("started_at", "run_id"))
+    drops = (done.where(F.col("match_rate").isNotNull())
+             .withColumn("value", F.round(before - F.col("match_rate"), 6)).where(F.col("value") >= min_drop)
+             .select(F.lit("match_rate_drop").alias("alert"), *columns, "value"))
+    newest = done.where(F.col("metric_as_of").isNotNull()).groupBy("job_name").agg(
+        F.max(F.struct("metric_as_of", "run_id", "started_at")).alias("last"))
+    age = F.date_diff(day, F.col("last.metric_as_of"))
+    stale = newest.where(age > max_age).select(F.lit("stale_metric").alias("alert"), "last.run_id", "job_name",
+                                               "last.started_at", age.cast("double").alias("value"))
+    return failed.unionByName(drops).unionByName(stale)

@@ -67,7 +67,7 @@ def orphan_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return links.orphan_records(t.crm_accounts, t.crm_contacts, t.crm_opportunities, t.crm_cases)
 
 
-def duplicate_accounts(spark: SparkSession, source_dir: str, max_rounds: int = 64) -> DataFrame:
+def duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts entered more than once, linked by company key or website domain, transitively."""
     a = SourceTables(spark, source_dir).crm_accounts.select(
         F.col("id").alias("node"), company_key("name").alias("key"), website_domain("website").alias("domain"))
@@ -75,7 +75,7 @@ def duplicate_accounts(spark: SparkSession, source_dir: str, max_rounds: int = 6
              .where(F.col("ident").isNotNull())
              .unionByName(a.where(F.col("domain") != "")
                           .select("node", F.concat(F.lit("domain:"), F.col("domain")).alias("ident"))))
-    labels = identity.connected_components(a.select("node"), edges, max_rounds)
+    labels = identity.connected_components(a.select("node"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes.where(F.col("group_size") >= 2), "label")
             .select(F.col("node").alias("account_id"), F.col("label").alias("group_id"), "group_size"))

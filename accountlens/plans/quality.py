@@ -60,7 +60,8 @@ def event_feed_validation(spark: SparkSession, source_dir: str, out_dir: str | N
         status = F.when(F.size("reasons") == 0, "valid").otherwise("quarantined")
         (checked.withColumn("status", status)
          .write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{feed}"))
-        written = spark.read.parquet(f"{out_dir}/{feed}")
+        schema = checked.withColumn("status", status).schema
+        written = spark.read.schema(schema).parquet(f"{out_dir}/{feed}")
         parts.append(quality.reason_counts(spark, written, feed))
     return parts[0].unionByName(parts[1])
 
@@ -115,11 +116,17 @@ def audit_rows(spark: SparkSession, source_dir: str, run_id: str = "run-0001", o
     evidence = rows.groupBy("run_id", "output").agg(F.count(F.lit(1)).alias("rows"),
                                                     F.count_distinct("principal").alias("principals"))
     files.write_json(evidence.coalesce(1), f"{out_dir}/evidence/run_id={run_id}")
-    audit = spark.read.parquet(f"{out_dir}/audit").where(F.col("run_id") == run_id)
+    audit = spark.read.schema(rows.schema).parquet(f"{out_dir}/audit").where(F.col("run_id") == run_id)
     return audit.select("run_id", "principal", "output", "account_id", "fields", "sources")
 
 
-def monitor_runs(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def monitor_runs(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, min_drop: float = 0.1,
+                 max_age: int = 7) -> DataFrame:
+    """Alerts from the log of pipeline runs: failed runs, falling match rates and stale metrics."""
+    return quality.run_alerts(SourceTables(spark, source_dir).pipeline_runs, as_of, min_drop, max_age)
+
+
+def change_feed_health(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily health of the CRM change feed with failed-feed, volume-drop and stale alerts."""
     return quality.feed_health(SourceTables(spark, source_dir).account_updates, as_of)
 

@@ -12,19 +12,17 @@ from pyspark.sql import SparkSession
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 #: Spark's bundled state store that keeps streaming state off the heap and checkpoints it incrementally.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: Most shuffle partitions :func:`shuffle_partitions_for` proposes.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
     """Shuffle partitions for a job reading ``input_bytes`` on ``cores`` cores.
 
     One partition per advisory size of input (so a partition fits in an
-    executor's memory even before adaptive execution coalesces it), at least
-    two waves of tasks and at most :data:`MAX_SHUFFLE_PARTITIONS`.
+    executor's memory even before adaptive execution coalesces it), and at least
+    two waves of tasks.
     """
     by_size = -(-int(input_bytes) // ADVISORY_PARTITION_BYTES)
-    return max(2 * cores, min(by_size, MAX_SHUFFLE_PARTITIONS))
+    return max(2 * cores, by_size)
 
 
 def build_session(master: str | None = None, app_name: str = "accountlens",

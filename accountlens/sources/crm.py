@@ -92,7 +92,8 @@ def load_crm(spark: SparkSession, exports: dict[str, DataFrame], out_dir: str) -
         status = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
         (checked.withColumn("load_status", status)
          .write.mode("overwrite").partitionBy("load_status").parquet(f"{out_dir}/{table}"))
-        written = spark.read.parquet(f"{out_dir}/{table}")
+        schema = checked.withColumn("load_status", status).schema
+        written = spark.read.schema(schema).parquet(f"{out_dir}/{table}")
         accepted[table] = written.where(F.col("load_status") == "accepted").drop("reasons", "load_status")
         quarantined = written.where(F.col("load_status") == "quarantined").drop("load_status")
         report.append((table, accepted[table], quarantined))

@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_id", L), ("ts", TS), ("received_at", TS), ("user_email", S),
         ("account_id_external", S), ("event_type", S), ("feature", S), ("api_calls", I),
         ("data_volume_mb", D), ("adoption_score", I)),
+    "pipeline_runs": _schema(
+        ("run_id", L), ("job_name", S), ("started_at", TS), ("finished_at", TS), ("status", S),
+        ("input_rows", L), ("output_rows", L), ("match_rate", D), ("metric_as_of", DT)),
     "account_updates": _schema(
         ("change_id", L), ("account_id", S), ("op", S), ("modstamp", TS), ("name", S),
         ("website", S), ("industry", S), ("number_of_employees", I), ("annual_revenue", L),

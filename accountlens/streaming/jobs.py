@@ -71,7 +71,9 @@ def stream_firmographic_upsert(records: DataFrame, target: str, checkpoint: str)
 
     run_available(records, checkpoint, {"foreach_batch": table.upsert_batches(merge)})
     state = table.read()
-    return profiles.firmographic_profiles(state) if state is not None else None
+    if state is None:
+        state = profiles.firmographic_state(records.sparkSession.createDataFrame([], records.schema), None)
+    return profiles.firmographic_profiles(state)
 
 
 def stream_append_unique(events: DataFrame, path: str, checkpoint: str, delay: str | None = None) -> DataFrame:
@@ -103,10 +105,12 @@ def stream_activity_rollup(web_events: DataFrame, usage_events: DataFrame, targe
     partitioned by day and a micro-batch rewrites only the days it touches.
     Returns the daily table.
     """
-    events = (activity.daily_events(web_events, usage_events)
-              .withColumn("event_time", event_time())
-              .withWatermark("event_time", lateness)
-              .dropDuplicatesWithinWatermark(["feed", "event_id"]))
+    def once(feed: DataFrame, columns: list[str]) -> DataFrame:
+        # Each feed has a watermark of its own and the slower one decides what is late.
+        return (feed.select("event_id", *columns).withColumn("event_time", event_time())
+                .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"]))
+
+    events = activity.daily_events(web_events, usage_events, once, ("event_time",))
     daily = events.groupBy(F.window("event_time", "1 day"), "user_email", activity.event_day("ts").alias("day")).agg(
         *[F.sum(c).cast("long").alias(c) for c in activity.DAILY_COLUMNS], F.max("ts").alias("last_ts"))
     daily = daily.drop("window")

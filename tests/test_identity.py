@@ -1,5 +1,7 @@
 """Transitive identity resolution agrees with a plain union-find on small graphs."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,3 +73,11 @@ def test_links_follow_normalised_and_alternate_emails(spark):
     assert len({links[("crm", "C2")], links[("crm", "C3")], links[("crm", "C1")]}) == 3
     assert links[("crm", "C4")] == "crm:C4"
     assert not any(source == "web" and pid.strip() == "" for source, pid in links)
+
+
+def test_shuffled_chain_of_two_thousand_nodes_is_one_person(spark):
+    order = random.Random(3).sample(range(2000), 2000)
+    links = [(f"n{order[i + k]:04}", f"i{i}") for i in range(1999) for k in (0, 1)]
+    nodes = spark.createDataFrame([(f"n{i:04}",) for i in range(2000)], "node string")
+    labels = identity.connected_components(nodes, spark.createDataFrame(links, "node string, ident string"))
+    assert {tuple(r) for r in labels.collect()} == {(f"n{i:04}", "n0000") for i in range(2000)}

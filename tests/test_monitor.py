@@ -49,3 +49,15 @@ def test_late_flags_match_a_brute_force_scan(spark):
         earlier = [m2 for c2, a2, r2, m2 in spec if a2 == a and (r2, c2) < (r, c)]
         want[c] = bool(earlier) and max(earlier) > m
     assert got == want
+
+
+def test_run_alerts(spark):
+    at = lambda day: dt.datetime(2026, 3, day)
+    rows = [(1, "match", at(1), "succeeded", 0.9, None), (2, "match", at(2), "succeeded", None, None),
+            (3, "match", at(3), "succeeded", 0.8, None), (3, "match", at(3), "succeeded", 0.8, None),
+            (4, "match", at(4), "failed", None, None), (5, "score", at(5), "succeeded", None, dt.date(2026, 2, 20)),
+            (6, "score", at(6), "running", None, None), (7, "match", at(30), "failed", None, None)]
+    runs = spark.createDataFrame(rows, "run_id long, job_name string, started_at timestamp_ntz, status string, "
+                                       "match_rate double, metric_as_of date")
+    got = {(r.alert, r.run_id): r.value for r in quality.run_alerts(runs, dt.date(2026, 3, 10)).collect()}
+    assert got == {("match_rate_drop", 3): 0.1, ("failed_run", 4): None, ("stale_metric", 5): 18.0}

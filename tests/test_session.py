@@ -1,6 +1,6 @@
 """Shuffle sizing for a given input size."""
 
-from accountlens.session import ADVISORY_PARTITION_BYTES, MAX_SHUFFLE_PARTITIONS, shuffle_partitions_for
+from accountlens.session import ADVISORY_PARTITION_BYTES, shuffle_partitions_for
 
 
 def test_small_inputs_keep_two_waves_of_tasks():
@@ -12,5 +12,5 @@ def test_large_inputs_get_one_partition_per_advisory_size():
     assert shuffle_partitions_for(1000 * ADVISORY_PARTITION_BYTES + 1, cores=8) == 1001
 
 
-def test_hundred_terabytes_is_capped():
-    assert shuffle_partitions_for(100 * 1024 ** 4, cores=8000) == MAX_SHUFFLE_PARTITIONS
+def test_hundred_terabytes_keep_the_advisory_size():
+    assert shuffle_partitions_for(100 * 1024 ** 4, cores=8000) == 409_600
