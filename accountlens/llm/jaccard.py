@@ -31,13 +31,15 @@ from accountlens.session import work_dir
 
 #: Most shingles of all documents that are joined in one task.
 REGION_SHINGLES = 2_000_000
+#: Documents that need comparing, a hundred bytes or so each, up to which their ids go to every task.
+SENT_ROWS = 200_000
 #: Regions of so many documents are compared directly.
 LEAF = 48
 
 
-def spare(n, percent: int):
+def spare(n):
     """Shingles that a document of ``n`` looks at beyond the least number; never falls as ``n`` grows."""
-    return 1 + n * (100 - percent) // 200
+    return 1 + n // 10
 
 
 def set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -55,7 +57,7 @@ def shingle_heads(documents: DataFrame, id_col: str, text_col: str, size: int, p
                 sets = distinct_per_text(*shingles(words(b), size))
                 n = np.array([len(s) for s in sets])
                 least = n + (-percent * n) // 100 + 1
-                heads = [s[:k].view(np.int64) for s, k in zip(sets, least + spare(n, percent))]
+                heads = [s[:k].view(np.int64) for s, k in zip(sets, least + spare(n))]
                 rows = slice(b.first, b.first + len(b))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[rows], batch.column("text_hash")[rows], pa.array(n),
@@ -176,7 +178,7 @@ def _regions(heads: DataFrame, percent: int, most: int, keep) -> DataFrame:
     # Two sets within the threshold share more shingles of their heads than either skips here, and both skip the
     # most common first, so the rarest that they share stays with both.
     partner = F.ceil(F.col("n") * percent / 100)
-    skipped = 1 + F.floor(partner * (100 - percent) / 200)
+    skipped = 1 + F.floor(partner / 10)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("held"), "shingle"))
     used = keep(pairs.withColumn("rank", rank).where(F.col("rank") > skipped).select("key", "n", "shingle"), "used")
     joined = components(stars(used, "key", "shingle"))
@@ -227,6 +229,8 @@ def similar_groups(documents: DataFrame, size: int = 3, percent: int = 90, id_co
     lent = (least.select("key", "one.id", "one.text_hash").join(regions, "key")
             .groupBy("id", "text_hash").agg(F.collect_set("region").alias("regions")))
     lent = keep(lent, "lent")
+    if lent.count() <= SENT_ROWS:
+        lent = F.broadcast(lent)  # else the texts are shuffled to it
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
     texts = documents.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"),
                              F.xxhash64(text_col).alias("own_hash"))
