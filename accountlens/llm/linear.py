@@ -22,6 +22,8 @@ MAX_LABELLED = 12_000
 #: Most features with a weight.
 MAX_FEATURES = 2000
 
+#: Texts that a round of fitting looks at together.
+_FIT_ROWS = 1024
 _BUCKETS = 1 << 22
 _STYLES = 3
 _BINS = 11
@@ -105,7 +107,7 @@ def sample(documents: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     kind = chosen.schema["label"].dataType.simpleString()
     rows = texts.select("label", "text").mapInArrow(run, f"label {kind}, found binary").collect()
     rows.sort(key=lambda r: (bytes(r["found"]), str(r["label"])))  # the same fit whatever the order of tasks
-    return [np.frombuffer(r["found"], np.int32).astype(np.int64) for r in rows], [r["label"] for r in rows]
+    return [np.frombuffer(r["found"], np.int32) for r in rows], [r["label"] for r in rows]
 
 
 def fit(found: list[np.ndarray], labels: list, rounds: int = 120, ridge: float = 1e-3) -> Model:
@@ -119,25 +121,35 @@ def fit(found: list[np.ndarray], labels: list, rounds: int = 120, ridge: float =
     bias = np.log(share)
     if c == 1:
         return Model(classes, np.zeros(0, np.int64), np.zeros((0, 1)), bias)
-    owner = np.repeat(np.arange(n), [len(x) for x in found])
-    ids, flat = np.unique(np.concatenate(found), return_inverse=True)
-    counts = np.stack([np.bincount(flat[y[owner] == k], minlength=len(ids)) for k in range(c)], axis=1)
+    # The sample holds millions of features, so nothing here has more than four bytes for each.
+    flat = np.concatenate(found)
+    sizes = [len(x) for x in found]
+    ids, kind = np.unique(flat), np.repeat(y.astype(np.int32), sizes)
+    counts = np.zeros((len(ids), c), np.int64)
+    for k in range(c):
+        held, times = np.unique(flat[kind == k], return_counts=True)
+        counts[np.searchsorted(ids, held), k] = times
     total = counts.sum(axis=1)
     # How much a feature says about the class: G-test of its counts against the classes' shares.
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nansum(np.where(counts > 0, counts * np.log(counts / (total[:, None] * share)), 0), axis=1)
     best = np.sort(np.argsort(-np.where(total >= 3, gain, 0), kind="stable")[:MAX_FEATURES])
-    place = np.full(len(ids), -1)
-    place[best] = np.arange(len(best))
-    keep = place[flat] >= 0
-    x = np.zeros((n, len(best)), np.float32)
-    x[owner[keep], place[flat[keep]]] = 1
+    kept = ids[best].astype(np.int64)
+    known = np.zeros(2 * _BUCKETS + _STYLES * _BINS, bool)
+    known[kept] = True
+    keep = known[flat]
+    x = np.zeros((n, len(best)), bool)
+    x[np.repeat(np.arange(n, dtype=np.int32), sizes)[keep], np.searchsorted(kept, flat[keep])] = True
     weights, target = np.zeros((len(best), c), np.float32), np.eye(c, dtype=np.float32)[y]
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for t in range(1, rounds + 1):
-        error = softmax(x @ weights + bias.astype(np.float32)) - target
-        slope = (error.T @ x).T / n + ridge * weights
+        slope, change = ridge * weights, np.zeros(c)
+        for at in range(0, n, _FIT_ROWS):
+            part = x[at:at + _FIT_ROWS].astype(np.float32)
+            error = softmax(part @ weights + bias.astype(np.float32)) - target[at:at + _FIT_ROWS]
+            slope += (error.T @ part).T / n
+            change += error.sum(axis=0) / n
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         weights -= 0.05 * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-6)
-        bias = bias - 0.5 * error.mean(axis=0)
-    return Model(classes, ids[best], weights, bias)
+        bias = bias - 0.5 * change
+    return Model(classes, kept, weights, bias)
