@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from accountlens.functions import round_int
 from accountlens.operators.rankings import top_k
-from accountlens.operators.scoring import ScoreInputs, account_stats_by_load, as_date, health_value
+from accountlens.operators.scoring import ScoreInputs, account_stats, account_stats_by_load, as_date, health_value
+from accountlens.operators.segments import assign_segment, in_segment
 
 FACT_COLUMNS = ("account_id", "page_views", "demo_visits", "adoption", "api_calls", "last_login",
                 "open_cases", "escalated_cases", "open_deals", "open_amount")
@@ -30,40 +31,41 @@ def account_facts(stats: DataFrame) -> DataFrame:
                         "open_amount")
 
 
-def metric_trends(stats_by_load: DataFrame) -> DataFrame:
-    """Per account and load date: metrics with their previous values and changes."""
-    base = stats_by_load.select(
-        "account_id", "as_of", F.col("product_adoption").alias("adoption"), "web_engagement",
-        round_int(health_value()).alias("health_score"), F.col("usage_pairs").alias("user_count"))
+def with_changes(stats_by_load: DataFrame) -> DataFrame:
+    """Adds the trend metrics, their values at the account's previous load and the changes."""
+    base = stats_by_load.withColumns({
+        "adoption": F.col("product_adoption"), "health_score": round_int(health_value()),
+        "user_count": F.col("usage_pairs")})
     w = Window.partitionBy("account_id").orderBy("as_of")
-    prev = {f"prev_{m}": F.lag(m).over(w) for m in TREND_METRICS}
-    out = base.withColumns(prev)
-    out = out.withColumns({f"change_{m}": F.col(m) - F.col(f"prev_{m}") for m in TREND_METRICS})
-    return out.select("account_id", "as_of", *TREND_METRICS, *[f"prev_{m}" for m in TREND_METRICS],
-                      *[f"change_{m}" for m in TREND_METRICS])
+    out = base.withColumns({f"prev_{m}": F.lag(m).over(w) for m in TREND_METRICS})
+    return out.withColumns({f"change_{m}": F.col(m) - F.col(f"prev_{m}") for m in TREND_METRICS})
 
 
-def trends_at(trends: DataFrame, as_of) -> DataFrame:
-    """The trend row of each account at ``as_of``."""
-    return trends.where(F.col("as_of") == F.lit(as_date(as_of)))
+def metric_trends(stats_by_load: DataFrame) -> DataFrame:
+    """Per account and load date: metrics with their previous values and changes."""
+    return with_changes(stats_by_load).select(
+        "account_id", "as_of", *TREND_METRICS, *[f"prev_{m}" for m in TREND_METRICS],
+        *[f"change_{m}" for m in TREND_METRICS])
 
 
-def trends_now(inp: ScoreInputs, as_of) -> DataFrame:
-    """The trend row of each account at ``as_of``, read from the only two usage loads it needs.
+def stats_with_changes(inp: ScoreInputs, as_of) -> DataFrame:
+    """:func:`scoring.account_stats` at ``as_of`` with the score and the changes since the previous load.
 
-    A trend at ``as_of`` compares the load at ``as_of`` with the load before
-    it, so the usage summary is cut to the two latest load dates on or
-    before ``as_of`` (a filter the Parquet scan applies) instead of scoring
-    every load in the history. Same rows as
-    ``trends_at(metric_trends(account_stats_by_load(inp)), as_of)``.
+    Both loads are aggregated in one pass, so the tables are read once and no
+    score is joined to another. Only the two latest usage loads on or before
+    ``as_of`` are read. Without a usage load on that very day there is no trend:
+    the changes are null.
     """
     as_of = as_date(as_of)
     # At most two load dates come back to the driver.
-    last_two = [r[0] for r in (inp.usage.where(F.col("snapshot_date") <= F.lit(as_of))
-                               .select("snapshot_date").distinct()
-                               .orderBy(F.col("snapshot_date").desc()).limit(2).collect())]
-    usage = inp.usage.where(F.col("snapshot_date").isin(last_two))
-    return trends_at(metric_trends(account_stats_by_load(dataclasses.replace(inp, usage=usage))), as_of)
+    loads = [r[0] for r in (inp.usage.where(F.col("snapshot_date") <= F.lit(as_of))
+                            .select("snapshot_date").distinct()
+                            .orderBy(F.col("snapshot_date").desc()).limit(2).collect())]
+    if as_of not in loads:
+        return with_changes(account_stats(inp, as_of))
+    usage = inp.usage.where(F.col("snapshot_date").isin(loads))
+    return with_changes(account_stats_by_load(dataclasses.replace(inp, usage=usage))).where(
+        F.col("as_of") == F.lit(as_of))
 
 
 def most_active_contact(activity: DataFrame) -> DataFrame:
@@ -80,40 +82,33 @@ def most_active_contact(activity: DataFrame) -> DataFrame:
         "account_id", "c.contact_id", "c.email", "c.api_calls_30d", "c.page_views_30d")
 
 
-def at_risk_accounts(stats: DataFrame, trends_now: DataFrame, as_of, k: int = 10) -> DataFrame:
-    """At Risk accounts with four risk signals, ranked; the first ``k``."""
-    as_of = as_date(as_of)
-    s = stats.select("account_id", "account_name", round_int(health_value()).alias("health_score"),
-                     "escalated_cases", "last_login")
-    t = trends_now.select("account_id", "change_adoption", "change_web_engagement")
-    days = F.datediff(F.lit(as_of), F.col("last_login")).cast("int")
-    cand = (s.where(F.col("health_score") < 40).join(t, "account_id", "left")
-            .withColumns({
-                "days_since_login": days,
-                "adoption_falling": F.col("change_adoption") < 0,
-                "stale_login": days > 14,
-                "web_falling": F.coalesce(F.col("change_web_engagement") < 0, F.lit(False)),
-            }))
+def at_risk_accounts(stats: DataFrame, as_of, k: int = 10) -> DataFrame:
+    """At Risk accounts with four risk signals, ranked; the first ``k``.
+
+    ``stats`` comes from :func:`stats_with_changes`, here and in the two rankings below.
+    """
+    days = F.datediff(F.lit(as_date(as_of)), F.col("last_login")).cast("int")
+    cand = stats.where(in_segment("At Risk")).withColumns({
+        "days_since_login": days,
+        "adoption_falling": F.col("change_adoption") < 0,
+        "stale_login": days > 14,
+        "web_falling": F.coalesce(F.col("change_web_engagement") < 0, F.lit(False)),
+    })
     order = [F.col("escalated_cases").desc(), F.col("days_since_login").desc_nulls_last(),
              F.col("health_score").asc(), F.col("account_id").asc()]
     return top_k(cand, order, k, ["account_id", "account_name", "health_score", "escalated_cases",
                                   "days_since_login", "adoption_falling", "stale_login", "web_falling"])
 
 
-def upsell_candidates(stats: DataFrame, members: DataFrame, trends_now: DataFrame, k: int = 10,
-                      advanced_probability: int = 65) -> DataFrame:
+def upsell_candidates(stats: DataFrame, k: int = 10, advanced_probability: int = 65) -> DataFrame:
     """Upsell Ready accounts (strict rules) with readiness evidence, ranked; the first ``k``."""
-    ready = members.where(F.col("segment") == "Upsell Ready").select("account_id")
-    s = stats.select("account_id", round_int(health_value()).alias("health_score"), "open_amount",
-                     "product_adoption", "demo_visits", "max_open_probability")
-    t = trends_now.select("account_id", "change_user_count")
     flags = {
         "high_adoption": F.col("product_adoption") >= 75,
         "demo_interest": F.col("demo_visits") > 0,
         "advanced_pipeline": F.coalesce(F.col("max_open_probability") >= advanced_probability, F.lit(False)),
         "user_growth": F.coalesce(F.col("change_user_count") > 0, F.lit(False)),
     }
-    cand = s.join(ready, "account_id", "left_semi").join(t, "account_id", "left").withColumns(flags)
+    cand = stats.where(in_segment("Upsell Ready")).withColumns(flags)
     count = sum((F.col(f).cast("int") for f in flags), F.lit(0))
     cand = cand.withColumn("evidence_count", count.cast("int"))
     order = [F.col("evidence_count").desc(), F.col("health_score").desc(), F.col("open_amount").desc(),
@@ -121,32 +116,25 @@ def upsell_candidates(stats: DataFrame, members: DataFrame, trends_now: DataFram
     return top_k(cand, order, k, ["account_id", "health_score", "open_amount", *flags, "evidence_count"])
 
 
-def next_best_actions(stats: DataFrame, trends_now: DataFrame, members: DataFrame,
-                      engaged_web: float = 50.0) -> DataFrame:
+def next_best_actions(stats: DataFrame, engaged_web: float = 50.0) -> DataFrame:
     """One row per account and action rule that fires, with its priority."""
-    upsell = (members.where(F.col("segment") == "Upsell Ready").select("account_id")
-              .withColumn("upsell_ready", F.lit(True)))
-    t = trends_now.select("account_id", "change_health_score")
-    facts = (stats.select("account_id", "escalated_cases", "open_deals", "web_engagement")
-             .join(t, "account_id", "left").join(upsell, "account_id", "left"))
     rules: list[tuple[int, str, Column]] = [
         (1, "escalate", F.col("escalated_cases") >= 2),
         (2, "business_review", F.col("change_health_score") < 0),
-        (3, "propose_expansion", F.col("upsell_ready")),
+        (3, "propose_expansion", in_segment("Upsell Ready")),
         (4, "send_case_study", (F.col("open_deals") == 0) & (F.col("web_engagement") >= engaged_web)),
     ]
     fired = F.array_compact(F.array(*[
         F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(name).alias("action"), F.lit(p).alias("priority")))
         for p, name, cond in rules]))
-    return facts.select("account_id", F.explode(fired).alias("a")).select(
+    return stats.select("account_id", F.explode(fired).alias("a")).select(
         "account_id", "a.action", F.col("a.priority").cast("int").alias("priority"))
 
 
 CONTACT_FIELDS = ("contact_id", "email", "title", "api_calls_30d", "page_views_30d")
 
 
-def account_briefing(stats: DataFrame, segments: DataFrame, firmographics: DataFrame,
-                     activity: DataFrame) -> DataFrame:
+def account_briefing(stats: DataFrame, firmographics: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per account: score, segment, firmographics, activity, cases, pipeline, contacts.
 
     ``contacts`` holds the account's contacts sorted by id. It is built with
@@ -156,15 +144,14 @@ def account_briefing(stats: DataFrame, segments: DataFrame, firmographics: DataF
     contacts = (activity.where(F.col("account_id").isNotNull())
                 .groupBy("account_id")
                 .agg(F.sort_array(F.collect_list(F.struct(*CONTACT_FIELDS))).alias("contacts")))
-    seg = segments.select("account_id", "segment")
     firm = firmographics.select("account_id", "funding_stage", "employee_count")
-    out = (stats.join(seg, "account_id", "left").join(firm, "account_id", "left")
-           .join(contacts, "account_id", "left"))
+    scored = assign_segment(stats.withColumn("health_score", round_int(health_value())))
+    out = scored.join(firm, "account_id", "left").join(contacts, "account_id", "left")
     empty = F.array().cast("array<struct<contact_id:string,email:string,title:string,"
                            "api_calls_30d:int,page_views_30d:int>>")
     return out.select(
         "account_id", F.col("account_name").alias("name"), "industry",
-        round_int(health_value()).alias("health_score"), "segment", "funding_stage", "employee_count",
+        "health_score", "segment", "funding_stage", "employee_count",
         "page_views", "demo_visits", round_int("product_adoption").alias("adoption"), "api_calls",
         "last_login", "open_cases", "escalated_cases", "open_deals", "open_amount",
         F.coalesce(F.col("contacts"), empty).alias("contacts"))

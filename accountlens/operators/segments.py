@@ -45,6 +45,12 @@ def assign_segment(scores: DataFrame, rules=SCORE_RULES) -> DataFrame:
     return scores.withColumn("segment", expr)
 
 
+def in_segment(name: str, rules=STRICT_RULES) -> Column:
+    """Whether a score row meets the rule called ``name``; an unknown value doesn't."""
+    (rule,) = (r for r in rules if r.name == name)
+    return F.coalesce(rule.column(), F.lit(False))
+
+
 def segment_members(facts: DataFrame, rules=STRICT_RULES) -> DataFrame:
     """One row per account and segment whose rule holds; an account may have none."""
     hits = F.array_compact(F.array(*[

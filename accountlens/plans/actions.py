@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.functions import round_int
 from accountlens.operators import actions, links, scoring, segments
 from accountlens.operators.rankings import sample_exact as sample_rows
 from accountlens.sources.tables import SourceTables
@@ -43,42 +42,27 @@ def most_active_contact(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return actions.most_active_contact(_activity(spark, source_dir, as_of))
 
 
-def _strict_members(stats: DataFrame) -> DataFrame:
-    facts = stats.select("account_id", round_int(scoring.health_value()).alias("health_score"),
-                         "demo_visits", "open_deals")
-    return segments.segment_members(facts)
-
-
 def at_risk_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Ranked At Risk accounts with their four risk signals."""
-    inp = _inputs(spark, source_dir)
-    trends = actions.trends_now(inp, as_of)
-    return actions.at_risk_accounts(scoring.account_stats(inp, as_of), trends, as_of, k)
+    return actions.at_risk_accounts(actions.stats_with_changes(_inputs(spark, source_dir), as_of), as_of, k)
 
 
 def upsell_candidates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Ranked Upsell Ready accounts with their readiness evidence."""
-    inp = _inputs(spark, source_dir)
-    stats = scoring.account_stats(inp, as_of)
-    trends = actions.trends_now(inp, as_of)
-    return actions.upsell_candidates(stats, _strict_members(stats), trends, k)
+    return actions.upsell_candidates(actions.stats_with_changes(_inputs(spark, source_dir), as_of), k)
 
 
 def next_best_actions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recommended actions per account with their priority."""
-    inp = _inputs(spark, source_dir)
-    stats = scoring.account_stats(inp, as_of)
-    trends = actions.trends_now(inp, as_of)
-    return actions.next_best_actions(stats, trends, _strict_members(stats))
+    return actions.next_best_actions(actions.stats_with_changes(_inputs(spark, source_dir), as_of))
 
 
 def account_briefing(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One 360-degree row per account with its contacts and their activity."""
     t = SourceTables(spark, source_dir)
     stats = scoring.account_stats(scoring.ScoreInputs.from_tables(t), as_of)
-    seg = segments.assign_segment(stats.select("account_id", round_int(scoring.health_value()).alias("health_score")))
     firm = links.link_firmographics(t.crm_accounts, t.firmographics)
-    return actions.account_briefing(stats, seg, firm, _activity(spark, source_dir, as_of))
+    return actions.account_briefing(stats, firm, _activity(spark, source_dir, as_of))
 
 
 def render_briefing(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 #: Target size of one shuffle partition after adaptive coalescing.
@@ -86,14 +86,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: Working folders that this process has made.
+_made: set[str] = set()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for the outputs of one run of ``job``, under the shared folder."""
-    return f"{ensure_checkpoint_dir(spark)}/accountlens/{job}/{uuid.uuid4().hex}"
+    folder = f"{ensure_checkpoint_dir(spark)}/accountlens/{job}/{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new working folder and read from there, for results that are used several times."""
+    folder = f"{work_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that this run made under :func:`work_dir`, on whatever file system it lies."""
-    if "/accountlens/" not in folder:
-        raise ValueError(f"{folder} is no working folder")
+    """Delete a folder inside one that this process got from :func:`work_dir`; any other is refused."""
+    if ".." in folder or not any(folder.startswith(f"{made}/") for made in _made):
+        raise ValueError(f"{folder} is not a working folder of this run")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
