@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions import domain_of_email, normalize_email, round_half_up
 from accountlens.operators.scoring import as_date
+from accountlens.session import written
 
 
 def person(email: Column | str = "user_email") -> Column:
@@ -98,7 +99,8 @@ def usage_rollup(usage_events: DataFrame, as_of, days: int = 30) -> DataFrame:
         F.to_date("last_login_ts").alias("last_login_date"),
         F.coalesce(round_half_up(F.col("mb") / F.lit(1024.0), 1), F.lit(0.0)).alias("data_volume_gb"),
         F.col("feature_adoption_score").cast("int"))
-    return count_per_group(out, ["account_id_external"], "active_users").select(
+    # One row per person, written so that the events aren't read again for the counts.
+    return count_per_group(written(out, "usage_rollup"), ["account_id_external"], "active_users").select(
         "user_email", "account_id_external", "api_calls_30d", "last_login_date", "data_volume_gb",
         "feature_adoption_score", "active_users")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import hash_unit, website_domain
+from accountlens.session import written
 
 # Department of each known job title; any other or null title is "General".
 TITLE_DEPARTMENTS = {
@@ -139,13 +140,28 @@ def derive_labels(deals: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def unique_emails(contacts: DataFrame, accounts: DataFrame, order_col: str = "id") -> DataFrame:
-    """``first.last@domain`` per contact; repeats within an account get 2, 3, ... before the '@'."""
+    """``first.last@domain`` per contact; repeats within an account get 2, 3, ... before the '@'.
+
+    The contacts are dealt in ranges of (account, name, ``order_col``), so a name
+    that very many contacts of an account share is numbered by several tasks;
+    each range then starts from the count of the ranges before it.
+    """
     acc = accounts.select(F.col("id").alias("account_id"), website_domain("website").alias("domain"))
     first, last = F.trim(F.col("first_name")), F.trim(F.col("last_name"))
     c = (contacts.where(first.isNotNull() & last.isNotNull())
          .join(acc.where(F.col("domain") != ""), "account_id")
          .withColumn("base", F.regexp_replace(F.concat(F.lower(first), F.lit("."), F.lower(last)), " ", "")))
-    n = F.row_number().over(Window.partitionBy("account_id", "base").orderBy(order_col))
+    group = ["account_id", "base"]
+    # Written, as a range may be dealt otherwise when it is computed again.
+    c = written(c.select("account_id", "base", "domain", F.col(order_col).alias("_order"), F.col("id").alias("_id"))
+                .repartitionByRange(*group, "_order").withColumn("_range", F.spark_partition_id()), "unique_emails")
+    before = F.sum("n").over(Window.partitionBy(*group).orderBy("_range")) - F.col("n")
+    # Only a group that goes on from the range before has an offset: at most one row per range.
+    offsets = (c.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("_before", before).where(F.col("_before") > 0).drop("n"))
+    c = c.join(F.broadcast(offsets), [*group, "_range"], "left")
+    n = (F.row_number().over(Window.partitionBy(*group, "_range").orderBy("_order"))
+         + F.coalesce(F.col("_before"), F.lit(0)))
     suffix = F.when(n == 1, F.lit("")).otherwise(n.cast("string"))
-    return c.select("id", "account_id",
+    return c.select(F.col("_id").alias("id"), "account_id",
                     F.concat(F.col("base"), suffix, F.lit("@"), F.col("domain")).alias("generated_email"))

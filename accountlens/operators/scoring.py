@@ -60,23 +60,34 @@ class ScoreInputs:
         return cls(t.crm_accounts, t.crm_contacts, t.web_analytics, t.product_usage,
                    t.crm_cases, t.crm_opportunities)
 
+    def of_accounts(self, ids: DataFrame) -> "ScoreInputs":
+        """The CRM rows of the accounts in ``ids`` (with ``account_id``); activity isn't cut."""
+        def cut(df: DataFrame) -> DataFrame:
+            return df.join(ids, "account_id", "left_semi")
+
+        accounts = self.accounts.join(ids.select(F.col("account_id").alias("id")), "id", "left_semi")
+        return ScoreInputs(accounts, cut(self.contacts), self.web, self.usage, cut(self.cases), cut(self.deals))
+
 
 # ---------------------------------------------------------------------------
 # Latest loads of the weekly summaries
 
 
-def latest_load(summary: DataFrame, as_of) -> DataFrame:
+def latest_load(summary: DataFrame, as_of, people: DataFrame | None = None) -> DataFrame:
     """Rows of the latest load (greatest ``snapshot_date`` <= ``as_of``), copies collapsed.
 
     The load date is a scalar subquery, so it is pushed into the Parquet scan
     as a filter. Rows equal in (snapshot_date, user_email) are copies, so one
-    row per e-mail string remains.
+    row per e-mail string remains. ``people`` (with ``email``) limits the rows
+    to theirs, but not the choice of the load.
     """
     as_of = as_date(as_of)
     eligible = summary.where(F.col("snapshot_date") <= F.lit(as_of))
     load_date = eligible.select(F.max("snapshot_date")).scalar()
-    return (eligible.where(F.col("snapshot_date") == load_date)
-            .dropDuplicates(["user_email"]))
+    rows = eligible.where(F.col("snapshot_date") == load_date)
+    if people is not None:
+        rows = rows.join(people.select(F.col("email").alias("user_email")), "user_email", "left_semi")
+    return rows.dropDuplicates(["user_email"])
 
 
 def load_dates_for(summary: DataFrame, dates: DataFrame) -> DataFrame:
@@ -205,17 +216,21 @@ def _fill_zero(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in _ZERO_FILLED})
 
 
-def account_stats(inp: ScoreInputs, as_of) -> DataFrame:
+def account_stats(inp: ScoreInputs, as_of, only: DataFrame | None = None) -> DataFrame:
     """Every per-account aggregate the score, facts and briefings use, at one ``as_of``.
 
     One row per account row. Columns: account_id, account_name, industry,
     as_of, the four unrounded components and the activity, case and deal
-    facts. Unused aggregates are pruned by the optimizer.
+    facts. Unused aggregates are pruned by the optimizer. ``only`` (with
+    ``account_id``) cuts every table to some accounts before it is aggregated.
     """
     as_of = as_date(as_of)
+    if only is not None:
+        inp = inp.of_accounts(only)
     emails = contact_emails(inp.contacts)
-    usage = usage_stats(emails, latest_load(inp.usage, as_of))
-    web = web_stats(emails, latest_load(inp.web, as_of))
+    people = None if only is None else emails
+    usage = usage_stats(emails, latest_load(inp.usage, as_of, people))
+    web = web_stats(emails, latest_load(inp.web, as_of, people))
     accounts = inp.accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name"),
                                    "industry")
     joined = reduce(lambda acc, side: acc.join(side, "account_id", "left"),
@@ -268,9 +283,9 @@ def score_rows(stats: DataFrame, weights=DEFAULT_WEIGHTS, support: str = "suppor
         round_int(health_value(weights, support)).alias("health_score"))
 
 
-def health_score(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:
-    """Account health score at ``as_of``; one row per account."""
-    return score_rows(account_stats(inp, as_of), weights)
+def health_score(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS, only: DataFrame | None = None) -> DataFrame:
+    """Account health score at ``as_of``; one row per account, or per account in ``only``."""
+    return score_rows(account_stats(inp, as_of, only), weights)
 
 
 def score_history(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from accountlens.operators import activity, profiles, scoring, segments
 from accountlens.operators.profiles import ACCOUNT_PROFILE_COLUMNS
-from accountlens.streaming.snapshots import PartitionedSnapshotTable, SnapshotTable
+from accountlens.session import written
+from accountlens.streaming.snapshots import SnapshotTable, bucket_of, replacing
 
 #: Lateness allowed on event time by the activity rollup, longer than any delay in the feeds.
 ROLLUP_LATENESS = "11 days"
@@ -50,12 +51,9 @@ def stream_profile_upsert(changes: DataFrame, target: str, checkpoint: str) -> D
     tombstones so that an older version arriving later still loses.
     Returns the current profiles after the stream has caught up.
     """
-    table = SnapshotTable(changes.sparkSession, target)
-
-    def merge(state, batch):
-        return profiles.upsert_profile(state, batch)
-
-    run_available(changes, checkpoint, {"foreach_batch": table.upsert_batches(merge)})
+    table = SnapshotTable(changes.sparkSession, target, "bucket", bucket_of("account_id"))
+    merge = table.batches(profiles.upsert_profile, lambda batch: profiles.upsert_profile(None, batch))
+    run_available(changes, checkpoint, {"foreach_batch": merge})
     state = table.read()
     if state is None:
         return changes.sparkSession.createDataFrame([], changes.select(*ACCOUNT_PROFILE_COLUMNS).schema)
@@ -64,12 +62,12 @@ def stream_profile_upsert(changes: DataFrame, target: str, checkpoint: str) -> D
 
 def stream_firmographic_upsert(records: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keep the current firmographic profile per domain from a stream of enrichment records."""
-    table = SnapshotTable(records.sparkSession, target)
+    table = SnapshotTable(records.sparkSession, target, "bucket", bucket_of("domain"))
 
-    def merge(state, batch):
-        return profiles.firmographic_state(batch, state)
+    def merge(state, fresh):
+        return profiles.firmographic_state(fresh.drop("domain").withColumnRenamed("stored_domain", "domain"), state)
 
-    run_available(records, checkpoint, {"foreach_batch": table.upsert_batches(merge)})
+    run_available(records, checkpoint, {"foreach_batch": table.batches(merge, profiles.firmographic_state)})
     state = table.read()
     if state is None:
         state = profiles.firmographic_state(records.sparkSession.createDataFrame([], records.schema), None)
@@ -114,8 +112,8 @@ def stream_activity_rollup(web_events: DataFrame, usage_events: DataFrame, targe
     daily = events.groupBy(F.window("event_time", "1 day"), "user_email", activity.event_day("ts").alias("day")).agg(
         *[F.sum(c).cast("long").alias(c) for c in activity.DAILY_COLUMNS], F.max("ts").alias("last_ts"))
     daily = daily.drop("window")
-    table = PartitionedSnapshotTable(web_events.sparkSession, target, "day")
-    run_available(daily, checkpoint, {"foreach_batch": table.replace_batches(["user_email", "day"]),
+    table = SnapshotTable(web_events.sparkSession, target, "day")
+    run_available(daily, checkpoint, {"foreach_batch": table.batches(replacing(["user_email", "day"])),
                                       "mode": "update"})
     state = table.read()
     if state is None:
@@ -132,22 +130,19 @@ def refresh_insights(changes: DataFrame, inputs: scoring.ScoreInputs, as_of, tar
     A new ``as_of`` (another target) recomputes all. Returns the snapshot.
     """
     as_of = scoring.as_date(as_of)
-    table = SnapshotTable(changes.sparkSession, target)
+    table = SnapshotTable(changes.sparkSession, target, "bucket", bucket_of("account_id"))
 
-    def scores(accounts) -> DataFrame:
-        part = scoring.ScoreInputs(accounts, inputs.contacts, inputs.web, inputs.usage, inputs.cases, inputs.deals)
-        s = scoring.health_score(part, as_of).select("account_id", "health_score")
+    def scores(only: DataFrame | None = None) -> DataFrame:
+        s = scoring.health_score(inputs, as_of, only=only).select("account_id", "health_score")
         return segments.assign_segment(s).select("account_id", F.lit(as_of).alias("as_of"), "health_score",
                                                  "segment")
 
-    if table.latest_version() is None:
-        table.commit(scores(inputs.accounts), -1)
+    table.commit(scores(), -1)
 
-    def merge(state, batch):
-        changed = batch.select("account_id").distinct()
-        accounts = inputs.accounts.join(changed.withColumnRenamed("account_id", "id"), "id", "left_semi")
-        fresh = scores(accounts)
-        return state.join(fresh.select("account_id"), "account_id", "left_anti").unionByName(fresh)
+    def rescored(batch: DataFrame) -> DataFrame:
+        # The changed ids filter every input, so they are written once.
+        return scores(written(batch.select("account_id").distinct(), "changed_accounts"))
 
-    run_available(changes, checkpoint, {"foreach_batch": table.upsert_batches(merge)})
-    return table.read()
+    run_available(changes, checkpoint, {"foreach_batch": table.batches(replacing(["account_id"]), rescored)})
+    state = table.read()
+    return scores().limit(0) if state is None else state

@@ -1,137 +1,111 @@
-"""A table kept as one snapshot per micro-batch id, for exactly-once upserts from a stream.
+"""A partitioned table that streams update exactly once, one micro-batch at a time.
 
-``foreachBatch`` may run a batch id again after a failure. Each batch id
-writes its snapshot to its own folder and only then appends the id to the
-manifest; a batch id already in the manifest is skipped, so a replayed
-batch changes nothing, and readers only ever see complete snapshots.
+``foreachBatch`` may run a batch id again after a failure. Each batch writes
+the partitions that it touches to a folder of its own and only then adds them
+to the manifest; a batch id already in the manifest is skipped, so a replayed
+batch changes nothing, and readers only ever see complete batches. The work per
+batch grows with the partitions it touches, not with the whole table.
 Delta's ``MERGE`` is not needed and plain Parquet is enough.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import utils as spark_utils
 
+#: Partitions of a table that is split by the hash of its key.
+BUCKETS = 32
 
-class SnapshotTable:
-    """Versioned snapshots under ``root``: ``data/version=<n>`` plus a ``manifest`` of committed versions."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/manifest")
-        except spark_utils.AnalysisException:
-            return None
-
-    def latest_version(self) -> int | None:
-        m = self._manifest()
-        if m is None:
-            return None
-        row = m.agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
-
-    def has_version(self, version: int) -> bool:
-        m = self._manifest()
-        return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
+MANIFEST = "version long, value string, folder string"
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The snapshot of ``version`` (default: the latest committed one), or None if there is none."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/data/version={version}")
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless it is committed already; returns whether it wrote."""
-        if self.has_version(version):
-            return False
-        df.write.mode("overwrite").parquet(f"{self.root}/data/version={version}")
-        entry = self.spark.createDataFrame([(version,)], "version long")
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
-        return True
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The bucket of a key, for tables without a natural partition column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-    def upsert_batches(self, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        """A ``foreachBatch`` function folding each batch into the latest snapshot with ``merge``.
 
-        Batches are committed in increasing id order by the stream, so the
-        latest committed snapshot is always the state before this batch.
-        """
-        def run(batch: DataFrame, batch_id: int) -> None:
-            if self.has_version(batch_id):
-                return
-            previous = self.read()
-            self.commit(merge(previous, batch), batch_id)
-        return run
+def replacing(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Fresh rows take the place of the stored rows with the same ``keys``."""
+    return lambda stored, fresh: stored.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
 
 
-class PartitionedSnapshotTable:
-    """A table partitioned by one column whose micro-batches rewrite only the partitions they touch.
+class SnapshotTable:
+    """Rows under ``root``, partitioned by ``column``; a ``manifest`` names the live folder of each partition.
 
-    Batch ``n`` writes the new contents of each touched partition under
-    ``data/version=<n>/<column>=<value>`` and then appends one manifest row
-    per touched value; a reader takes, per value, the folder of the latest
-    committed version. A batch id already in the manifest is skipped, so a
-    replayed batch changes nothing, and a batch that failed before its
-    manifest rows were written is simply written again. The work per batch
-    grows with the partitions it touches, not with the whole table.
+    ``value`` computes the column where the rows don't hold it; it is then left
+    out of what :meth:`read` returns. A row must stay in its partition when it
+    is updated.
     """
 
-    def __init__(self, spark: SparkSession, root: str, column: str):
+    def __init__(self, spark: SparkSession, root: str, column: str, value: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.column = column
+        self.value = value
 
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/manifest")
-        except spark_utils.AnalysisException:
+            return self.spark.read.schema(MANIFEST).parquet(f"{self.root}/manifest")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def _latest_folders(self, values: list | None = None) -> list[str]:
+    def has_version(self, version: int) -> bool:
+        m = self._manifest()
+        return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
+
+    def read(self, values: list[str] | None = None) -> DataFrame | None:
+        """The current rows (of the partitions in ``values`` only, when given), or None if there are none."""
         m = self._manifest()
         if m is None:
-            return []
+            return None
         if values is not None:
             m = m.where(F.col("value").isin(values))
-        # One row per partition value: a short list of folder names, not table rows.
-        latest = m.groupBy("value").agg(F.max("version").alias("version")).collect()
-        return [f"{self.root}/data/version={r['version']}/{self.column}={r['value']}" for r in latest]
-
-    def read(self, values: list | None = None) -> DataFrame | None:
-        """The current rows (of the partitions in ``values`` only, when given), or None if none are committed."""
-        folders = self._latest_folders(values)
-        if not folders:
+        # One row per partition: a short list of folder names, not table rows.
+        live = m.groupBy("value").agg(F.max_by("folder", "version").alias("folder")).collect()
+        if not live:
             return None
-        df = self.spark.read.option("basePath", f"{self.root}/data").parquet(*folders)
-        return df.drop("version").withColumn(self.column, F.col(self.column).cast("date"))
-
-    def replace_batches(self, keys: list[str]):
-        """A ``foreachBatch`` function: each batch row replaces the stored row with the same ``keys``.
+        base = f"{self.root}/data"
+        df = self.spark.read.option("basePath", base).parquet(*[f"{base}/{r['folder']}" for r in live]).drop("version")
+        return df if self.value is None else df.drop(self.column)
 
-        ``keys`` must include the partition column, so every replaced row
-        lives in a partition the batch touches.
-        """
-        def run(batch: DataFrame, batch_id: int) -> None:
-            m = self._manifest()
-            if m is not None and m.where(F.col("version") == batch_id).limit(1).count() > 0:
-                return
-            # The distinct partition values of one micro-batch: a handful of days.
-            touched = [r[0].isoformat() for r in batch.select(self.column).distinct().collect()]
+    def commit(self, rows: DataFrame, version: int, combine=None) -> None:
+        """Write the partitions of ``rows``, combined with what they hold so far, as ``version``, unless it exists."""
+        if self.has_version(version):
+            return
+        # Used for the list of partitions and for the rows; a stream's batch would run twice otherwise.
+        rows = rows.persist()
+        try:
+            column = F.col(self.column) if self.value is None else self.value
+            # Days of one batch or buckets: a handful of values.
+            touched = [r[0] for r in rows.select(column.cast("string")).distinct().collect()]
             if not touched:
                 return
-            current = self.read(touched)
-            merged = batch if current is None else (
-                current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-            # Rebalancing on the partition column gives about one file per partition value;
-            # adaptive execution still splits a value that holds too many rows.
-            merged.hint("rebalance", self.column).write.mode("overwrite").partitionBy(self.column).parquet(
-                f"{self.root}/data/version={batch_id}")
-            entries = self.spark.createDataFrame([(batch_id, v) for v in touched], "version long, value string")
+            stored = self.read(touched) if combine else None
+            merged = (rows if stored is None else combine(stored, rows)).withColumn(self.column, column)
+            part = f"version={version}-{uuid.uuid4().hex}"
+            # Rebalancing on the partition column gives about one file per partition;
+            # adaptive execution still splits one that holds too many rows.
+            merged.hint("rebalance", self.column).write.partitionBy(self.column).parquet(f"{self.root}/data/{part}")
+            entries = self.spark.createDataFrame(
+                [(version, v, f"{part}/{self.column}={v}") for v in touched], MANIFEST)
             entries.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        finally:
+            rows.unpersist()
+
+    def batches(self, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                fresh: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+        """A ``foreachBatch`` function: ``fresh`` makes table rows of a batch, ``combine`` merges them into the stored ones.
+
+        Batches are committed in increasing id order by the stream, so the
+        stored rows are always the state before this batch.
+        """
+        def run(batch: DataFrame, batch_id: int) -> None:
+            if not self.has_version(batch_id):
+                self.commit(fresh(batch), batch_id, combine)
         return run

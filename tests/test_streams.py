@@ -1,11 +1,12 @@
 """Streams resume from their checkpoint and end where their batch forms do."""
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from accountlens.operators import activity, profiles
-from accountlens.sources.tables import SCHEMAS
+from accountlens.operators import activity, profiles, scoring
+from accountlens.sources.tables import SCHEMAS, SourceTables
 from accountlens.streaming import jobs
 
 T0 = dt.datetime(2026, 1, 1, 9, 0, 0, 123456)
@@ -106,3 +107,31 @@ def test_activity_rollup_rewrites_only_touched_days(spark, tmp_path):
     manifest = spark.read.parquet(f"{root}/table/manifest")
     last = manifest.agg(F.max("version")).first()[0]
     assert [r.value for r in manifest.where(F.col("version") == last).collect()] == ["2026-03-02"]
+
+
+def test_refreshed_scores_follow_changed_accounts_across_a_restart(spark, sf0001, tmp_path):
+    tables = SourceTables(spark, sf0001)
+    before = scoring.ScoreInputs.from_tables(tables)
+    as_of = before.usage.agg(F.max("snapshot_date")).first()[0]
+    want = {r.account_id: r.health_score for r in scoring.health_score(before, as_of).collect()}
+    some = sorted(want)[:3]
+    ids = spark.createDataFrame([(i,) for i in some], "account_id string")
+    few = scoring.health_score(before, as_of, only=ids).collect()
+    assert {r.account_id: r.health_score for r in few} == {i: want[i] for i in some}
+
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "job")
+
+    def refresh(inputs):
+        stream = spark.readStream.schema(SCHEMAS["account_updates"]).parquet(feed)
+        out = jobs.refresh_insights(stream, inputs, as_of, f"{root}/table", f"{root}/checkpoint")
+        return {r.account_id: r.health_score for r in out.collect()}
+
+    drop_file(spark, feed, [change(1, some[0], "UPDATE", 1)])
+    assert refresh(before) == want
+    # All cases are gone, but only two of the accounts are reported as changed.
+    after = dataclasses.replace(before, cases=before.cases.limit(0))
+    fresh = {r.account_id: r.health_score for r in scoring.health_score(after, as_of).collect()}
+    changed = [i for i in sorted(want) if fresh[i] != want[i]][:2]
+    assert len(changed) == 2
+    drop_file(spark, feed, [change(2 + k, i, "UPDATE", 2) for k, i in enumerate([*changed, "no account"])])
+    assert refresh(after) == want | {i: fresh[i] for i in changed}
