@@ -22,6 +22,8 @@ MAX_LABELLED = 12_000
 #: Most features with a weight.
 MAX_FEATURES = 2000
 
+#: Labelled texts that must hold a feature for it to count.
+_FEWEST = 3
 #: Texts that a round of fitting looks at together.
 _FIT_ROWS = 1024
 _BUCKETS = 1 << 22
@@ -124,16 +126,23 @@ def fit(found: list[np.ndarray], labels: list, rounds: int = 120, ridge: float =
     # The sample holds millions of features, so nothing here has more than four bytes for each.
     flat = np.concatenate(found)
     sizes = [len(x) for x in found]
-    ids, kind = np.unique(flat), np.repeat(y.astype(np.int32), sizes)
+    # Most are in one or two texts only, which says nothing about a class.
+    ids, times = np.unique(flat, return_counts=True)
+    ids = ids[times >= _FEWEST]
+    common = np.zeros(2 * _BUCKETS + _STYLES * _BINS, bool)
+    common[ids] = True
+    kind = np.repeat(y.astype(np.int16), sizes)
     counts = np.zeros((len(ids), c), np.int64)
     for k in range(c):
-        held, times = np.unique(flat[kind == k], return_counts=True)
+        own = flat[kind == k]
+        held, times = np.unique(own[common[own]], return_counts=True)
         counts[np.searchsorted(ids, held), k] = times
+    del kind, times, common
     total = counts.sum(axis=1)
     # How much a feature says about the class: G-test of its counts against the classes' shares.
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nansum(np.where(counts > 0, counts * np.log(counts / (total[:, None] * share)), 0), axis=1)
-    best = np.sort(np.argsort(-np.where(total >= 3, gain, 0), kind="stable")[:MAX_FEATURES])
+    best = np.sort(np.argsort(-gain, kind="stable")[:MAX_FEATURES])
     kept = ids[best].astype(np.int64)
     known = np.zeros(2 * _BUCKETS + _STYLES * _BINS, bool)
     known[kept] = True
