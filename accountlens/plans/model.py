@@ -43,7 +43,7 @@ def model_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "model_mapping")
     parts = []
     for name, df in _model_frames(SourceTables(spark, source_dir)).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         written = spark.read.parquet(f"{out_dir}/{name}")
         parts.append(written.agg(F.count(F.lit(1)).cast("long").alias("rows"))
                      .select(F.lit(name).alias("model"), "rows"))

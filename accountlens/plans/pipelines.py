@@ -18,12 +18,12 @@ def identity_resolution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     """Resolve people across sources; write links, unified profiles and the match report; return the links."""
     out_dir = out_dir or work_dir(spark, "identity_resolution")
     t = SourceTables(spark, source_dir)
-    identity_links(spark, source_dir).write.mode("overwrite").parquet(f"{out_dir}/links")
+    identity_links(spark, source_dir).write.parquet(f"{out_dir}/links")
     links = spark.read.parquet(f"{out_dir}/links")
     profiles = identity.unified_profiles(links, t.crm_contacts, scoring.latest_load(t.product_usage, as_of),
                                          scoring.latest_load(t.web_analytics, as_of))
-    profiles.write.mode("overwrite").parquet(f"{out_dir}/profiles")
-    identity.match_report(links).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/match_report")
+    profiles.write.parquet(f"{out_dir}/profiles")
+    identity.match_report(links).coalesce(1).write.parquet(f"{out_dir}/match_report")
     return links.select("source", "party_id", "unified_id")
 
 
@@ -51,9 +51,9 @@ def segment_build(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     out_dir = out_dir or work_dir(spark, "segment_build")
     scores = scoring.health_score(scoring.ScoreInputs.from_tables(SourceTables(spark, source_dir)), as_of)
     members = segments.assign_segment(scores.select("account_id", "health_score"))
-    members.write.mode("overwrite").parquet(f"{out_dir}/membership")
+    members.write.parquet(f"{out_dir}/membership")
     written = spark.read.parquet(f"{out_dir}/membership")
-    segments.segment_counts(spark, written).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    segments.segment_counts(spark, written).coalesce(1).write.parquet(f"{out_dir}/counts")
     return written.select("account_id", "health_score", "segment")
 
 
@@ -69,7 +69,7 @@ def account_agent_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     }
     parts = []
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         parts.append(spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).cast("long").alias("rows"))
                      .select(F.lit(name).alias("output_name"), "rows"))
     out = parts[0]

@@ -59,7 +59,7 @@ def event_feed_validation(spark: SparkSession, source_dir: str, out_dir: str | N
         checked = quality.validate_events(t.get(feed), feed, *span)
         status = F.when(F.size("reasons") == 0, "valid").otherwise("quarantined")
         (checked.withColumn("status", status)
-         .write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{feed}"))
+         .write.partitionBy("status").parquet(f"{out_dir}/{feed}"))
         schema = checked.withColumn("status", status).schema
         written = spark.read.schema(schema).parquet(f"{out_dir}/{feed}")
         parts.append(quality.reason_counts(spark, written, feed))

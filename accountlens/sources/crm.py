@@ -50,14 +50,6 @@ def check_rows(df: DataFrame, rules: LoadRules) -> DataFrame:
     return checked.drop(*[f"__known_{i}" for i in range(len(rules.parents))])
 
 
-def load_with_rejects(df: DataFrame, rules: LoadRules) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (accepted, rejected); rejected rows carry an array of ``reasons``."""
-    checked = check_rows(df, rules)
-    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    rejected = checked.where(F.size("reasons") > 0)
-    return accepted, rejected
-
-
 def crm_rules(table: str, accepted: dict[str, DataFrame]) -> LoadRules:
     """The rejection rules of one CRM export, given the accepted parent tables so far."""
     if table == "crm_accounts":
@@ -91,7 +83,7 @@ def load_crm(spark: SparkSession, exports: dict[str, DataFrame], out_dir: str) -
         checked = check_rows(exports[table], crm_rules(table, accepted))
         status = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
         (checked.withColumn("load_status", status)
-         .write.mode("overwrite").partitionBy("load_status").parquet(f"{out_dir}/{table}"))
+         .write.partitionBy("load_status").parquet(f"{out_dir}/{table}"))
         schema = checked.withColumn("load_status", status).schema
         written = spark.read.schema(schema).parquet(f"{out_dir}/{table}")
         accepted[table] = written.where(F.col("load_status") == "accepted").drop("reasons", "load_status")

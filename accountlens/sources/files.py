@@ -41,7 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     quoted empty value and null as an unquoted empty field; surrounding white
     space is kept.
     """
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .options(**_TEXT_FORMATS).option("emptyValue", '""')
      .csv(path))
@@ -58,27 +58,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 def write_json(df: DataFrame, path: str) -> None:
     """JSON Lines in UTF-8, nulls written as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).options(**_TEXT_FORMATS).json(path)
-
-
-def from_rows(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
-    """A typed table from literal rows, for small lookup tables."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def register_source(spark: SparkSession, name: str, fmt: str, path: str, options: dict | None = None,
-                    cache: bool = False) -> DataFrame:
-    """Query an external table in place under ``name``, optionally cached."""
-    df = spark.read.format(fmt).options(**(options or {})).load(path)
-    if cache:
-        df = df.persist()
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def run_sql(spark: SparkSession, sql: str) -> DataFrame:
-    """Ad-hoc SQL over the registered views and catalog tables."""
-    return spark.sql(sql)
+    df.write.option("ignoreNullFields", False).options(**_TEXT_FORMATS).json(path)
 
 
 def ingest_raw(df: DataFrame, source: str, source_object: str, fields: list[str] | None = None,
