@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from accountlens.llm.texts import U64, blocks, mix, words
 
 #: Word positions that count (1) or are ignored (0).
-MASKS = ("111011", "1101011", "11001101", "10110011")
+#: Any eight words or more of which four fifths agree hold one of these, wherever the others lie.
+MASKS = ("11111", "111011", "1101011", "11001101", "10110011")
 #: A stretch counts from this share of an item's words on, in which this share agrees.
 MIN_SHARE = 0.5
 IDENTITY = 0.8
@@ -90,18 +91,13 @@ class SeedIndex:
         return np.concatenate(items), np.concatenate(starts)
 
 
-def best_stretch(same: np.ndarray, identity: float) -> tuple[int, int]:
-    """The longest-scoring stretch of a match mask in which about ``identity`` of the words agree."""
-    gain = np.where(same, 1.0, -identity / (1 - identity) if identity < 1 else -np.inf)
-    sums = np.concatenate([[0.0], np.cumsum(gain)]) if identity < 1 else None
-    if sums is None:
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], same.view(np.int8), [0]])))
-        runs = edges.reshape(-1, 2)
-        return tuple(runs[np.argmax(runs[:, 1] - runs[:, 0])]) if len(runs) else (0, 0)
-    low = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - low))
-    start = int(np.flatnonzero(sums[:end + 1] == low[end])[0])
-    return start, end
+def longest_stretch(same: np.ndarray, identity: float) -> tuple[int, int]:
+    """The longest stretch of a match mask in which at least ``identity`` of the words agree."""
+    # A stretch qualifies if the sum of (agrees - identity) isn't lower at its end than at its start.
+    sums = np.concatenate([[0], np.cumsum(same)]) - identity * np.arange(len(same) + 1)
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-6, "left")
+    end = int(np.argmax(np.arange(len(sums)) - starts))
+    return int(starts[end]), end
 
 
 def matches(index: SeedIndex, hashes: np.ndarray, first: np.ndarray, min_share: float,
@@ -122,7 +118,7 @@ def matches(index: SeedIndex, hashes: np.ndarray, first: np.ndarray, min_share:
             if b - a < min_share * len(own):
                 continue
             same = hashes[a:b] == own[a - start:b - start]
-            s, e = best_stretch(same, identity)
+            s, e = longest_stretch(same, identity)
             agree = int(same[s:e].sum())
             if e - s >= min_share * len(own) and e - s > found.get((text, item), (0, 0, 0))[1]:
                 found[text, item] = (int(a + s - first[text]), int(e - s), agree)
@@ -146,7 +142,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Columns: ``id_col``, ``item_id``, ``first_word``, ``n_words`` and
     ``n_agree`` of the longest match. A text matches an item where at least
     ``min_share`` of the item's words lie on a stretch with ``identity`` of the
-    words equal, in any case of A-Z. Null and empty texts match nothing; items
+    words equal, in any case of A-Z, and five equal ones lie as in one of the
+    ``masks``. Null and empty texts match nothing; items
     that are null or have fewer than ``min_words`` words are left out; repeated
     documents or items give repeated rows.
     """

@@ -128,6 +128,30 @@ def test_benchmark_passages_with_replaced_words(spark):
         assert {r.doc_id for r in left.collect()} == {3, 4, 5}
 
 
+def test_benchmark_passages_with_a_fifth_of_the_words_replaced(spark):
+    # Invented copies: item length and the words replaced in it.
+    edits = [(16, (7, 8)), (20, (6, 10, 14)), (40, range(4, 40, 5)), (15, (3, 5, 11)), (30, (0, 1, 2, 27, 28, 29))]
+    items = [(k, prose(30 + k, n)) for k, (n, _) in enumerate(edits)]
+    docs = [(k, " ".join("other" if i in edits[k][1] else w for i, w in enumerate(text.split()))) for k, text in items]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.find_passages(frame, bench).collect()
+    assert {(r.doc_id, r.item_id, r.n_words, r.n_agree) for r in got} == {
+        (k, k, n, n - len(gone)) for k, (n, gone) in enumerate(edits)}
+
+
+def test_longest_stretch_by_trying_all():
+    random_ = np.random.default_rng(2)
+    for identity in (0.5, 0.8, 1.0):
+        for _ in range(200):
+            same = random_.random(int(random_.integers(1, 30))) < 0.7
+            start, end = decontamination.longest_stretch(same, identity)
+            spans = [(i, j) for i in range(len(same)) for j in range(i + 1, len(same) + 1)
+                     if same[i:j].sum() >= identity * (j - i) - 1e-6]
+            assert end - start == max((j - i for i, j in spans), default=0)
+            assert start == end or (start, end) in spans
+
+
 def test_quality_language_and_mix(spark):
     # Invented vocabularies: one per language, and words that only bad documents hold.
     kinds = {"xx": "abcdefg", "yy": "mnopqrs"}
