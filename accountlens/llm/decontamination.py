@@ -27,6 +27,8 @@ MASKS = ("11111", "111011", "1101011", "11001101", "10110011")
 #: A stretch counts from this share of an item's words on, in which this share agrees.
 MIN_SHARE = 0.5
 IDENTITY = 0.8
+#: So many words count however long the item is: a part of a long passage gives it away too.
+ENOUGH_WORDS = 13
 #: Items with fewer words are left out: they'd match by chance.
 MIN_WORDS = 5
 #: Benchmark items sent to the tasks at once.
@@ -100,8 +102,8 @@ def longest_stretch(same: np.ndarray, identity: float) -> tuple[int, int]:
     return int(starts[end]), end
 
 
-def matches(index: SeedIndex, hashes: np.ndarray, first: np.ndarray, min_share: float,
-            identity: float) -> list[tuple[int, int, int, int, int]]:
+def matches(index: SeedIndex, hashes: np.ndarray, first: np.ndarray, min_share: float, identity: float,
+            enough_words: int) -> list[tuple[int, int, int, int, int]]:
     """(text, item, first word, words, agreeing words) of the best verified match of each item in each text."""
     if not index.masks or not len(hashes):
         return []
@@ -112,15 +114,16 @@ def matches(index: SeedIndex, hashes: np.ndarray, first: np.ndarray, min_share:
     # A hit may begin before its text does, so the text is that of the item's first word inside.
     for item, start in np.unique(np.stack([items, starts], axis=1), axis=0):
         own = index.words[item]
+        needed = min(min_share * len(own), enough_words)
         lo, hi = max(0, start), min(len(hashes), start + len(own))
         for text in range(np.searchsorted(first, lo, "right") - 1, np.searchsorted(first, hi, "left")):
             a, b = max(lo, first[text]), min(hi, first[text + 1])
-            if b - a < min_share * len(own):
+            if b - a < needed:
                 continue
             same = hashes[a:b] == own[a - start:b - start]
             s, e = longest_stretch(same, identity)
             agree = int(same[s:e].sum())
-            if e - s >= min_share * len(own) and e - s > found.get((text, item), (0, 0, 0))[1]:
+            if e - s >= needed and e - s > found.get((text, item), (0, 0, 0))[1]:
                 found[text, item] = (int(a + s - first[text]), int(e - s), agree)
     return [(int(text), index.ids[item], *m) for (text, item), m in sorted(found.items())]
 
@@ -136,16 +139,17 @@ def _passes(benchmark: DataFrame, id_col: str, text_col: str, masks, min_words:
 def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", masks: tuple[str, ...] = MASKS,
                   min_share: float = MIN_SHARE, identity: float = IDENTITY, min_words: int = MIN_WORDS,
-                  items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+                  items_per_pass: int = ITEMS_PER_PASS, enough_words: int = ENOUGH_WORDS) -> DataFrame:
     """One row per document and benchmark item that occurs in it.
 
     Columns: ``id_col``, ``item_id``, ``first_word``, ``n_words`` and
     ``n_agree`` of the longest match. A text matches an item where at least
-    ``min_share`` of the item's words lie on a stretch with ``identity`` of the
-    words equal, in any case of A-Z, and five equal ones lie as in one of the
-    ``masks``. Null and empty texts match nothing; items
-    that are null or have fewer than ``min_words`` words are left out; repeated
-    documents or items give repeated rows.
+    ``min_share`` of the item's words, or ``enough_words`` of a longer item, lie
+    on a stretch with ``identity`` of the words equal, in any case of A-Z, and
+    five equal ones lie as in one of the ``masks``. Null and empty texts match
+    nothing; items that are null or have fewer than ``min_words`` words are left
+    out; repeated documents or items give repeated rows. With ``min_words=1``
+    the shortest items are looked for too, word for word.
     """
     kind = documents.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, item_id long, first_word long, n_words long, n_agree long"
@@ -155,7 +159,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
             ids = batch.column(0)
             for b in blocks(batch.column(1)):
                 w = words(b)
-                rows = matches(index, w.hashes, w.first, min_share, identity)
+                rows = matches(index, w.hashes, w.first, min_share, identity, enough_words)
                 if rows:
                     text, *rest = (np.array(x, np.int64) for x in zip(*rows))
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(text + b.first)), *map(pa.array, rest)],
@@ -170,14 +174,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
 def without_passages(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                      item_text_col: str = "text", masks: tuple[str, ...] = MASKS, min_share: float = MIN_SHARE,
                      identity: float = IDENTITY, min_words: int = MIN_WORDS,
-                     items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+                     items_per_pass: int = ITEMS_PER_PASS, enough_words: int = ENOUGH_WORDS) -> DataFrame:
     """The documents in which :func:`find_passages` finds nothing, with all their columns."""
     def clean(index: SeedIndex, batches):
         for batch in batches:
             keep = np.ones(batch.num_rows, bool)
             for b in blocks(batch.column(text_col)):
                 w = words(b)
-                for text, *_ in matches(index, w.hashes, w.first, min_share, identity):
+                for text, *_ in matches(index, w.hashes, w.first, min_share, identity, enough_words):
                     keep[b.first + text] = False
             yield batch.filter(pa.array(keep))
 

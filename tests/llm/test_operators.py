@@ -140,6 +140,19 @@ def test_benchmark_passages_with_a_fifth_of_the_words_replaced(spark):
         (k, k, n, n - len(gone)) for k, (n, gone) in enumerate(edits)}
 
 
+def test_parts_of_long_benchmark_items(spark):
+    item, passage = prose(40, 59), prose(41, 1000)
+    part = lambda text, a, b: " ".join([prose(42, 30), *text.split()[a:b], prose(43, 30)])
+    docs = [(1, part(item, 10, 39)), (2, part(passage, 300, 700)), (3, part(passage, 980, 1000)), (4, part(item, 20, 28)),
+            (5, part(passage, 500, 508)), (6, prose(44, 300)), (7, prose(45, 20) + " all of it " + prose(46, 20))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, passage), (3, "All of it")], "item_id long, text string")
+    got = decontamination.find_passages(frame, bench).collect()
+    assert {(r.doc_id, r.item_id, r.n_agree) for r in got} == {(1, 1, 29), (2, 2, 400), (3, 2, 20)}
+    assert {r.doc_id for r in decontamination.without_passages(frame, bench).collect()} == {4, 5, 6, 7}
+    assert {r.doc_id for r in decontamination.without_passages(frame, bench, min_words=1).collect()} == {4, 5, 6}
+
+
 def test_longest_stretch_by_trying_all():
     random_ = np.random.default_rng(2)
     for identity in (0.5, 0.8, 1.0):
