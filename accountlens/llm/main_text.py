@@ -34,12 +34,18 @@ HIDDEN = 12
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt "
                     "ruby s samp small span strike strong sub sup time tt u var".split())
+#: Parts of a formula: they stand in the line, but two side by side (as in a fraction) aren't one word.
+_FORMULA = frozenset("maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+                     "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation "
+                     "annotation-xml".split())
+_INLINE |= _FORMULA | {"math"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
 
-#: A comment, an element whose content is no text, or a tag. An unclosed one reaches to the end.
+#: A comment, an element whose content is no text, or a tag. An unclosed one reaches to the end; ``<svg/>`` is whole.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^"'>]|"[^"]*"|'[^']*')*+(?<=/)>|"""
+    r"""<(script|style|noscript|template|iframe|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"""
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -87,6 +93,7 @@ class Parser:
 
     def parse(self, source: str) -> Page:
         page, stack, pieces, linked, in_link, at = Page(), [("", 0)], [], 0, False, 0
+        part_ended = -1
 
         def flush():
             nonlocal linked
@@ -113,6 +120,11 @@ class Parser:
             if tag in _INLINE:
                 if tag == "a":
                     in_link = not m[2]
+                elif tag in _FORMULA:
+                    if m[2]:
+                        part_ended = at
+                    elif part_ended == m.start():
+                        pieces.append(" ")
             elif tag == "br" or tag == "wbr" or tag == "img":
                 pieces.append(" " if tag == "br" else "")
             else:

@@ -193,3 +193,18 @@ def test_article_among_other_blocks(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract(pages, main_text.fit(pages)).collect()}
     text = "A & B\nFirst longer text.\nSecond text here."
     assert got == {i: (text, len(text)) for i in range(20)} | {20: ("", 0), 21: ("", 0)}
+
+
+@pytest.mark.parametrize("inside, texts", [
+    ("<svg-icon name='x'></svg-icon>", ["Before", "after."]),
+    ("<template-x>own</template-x>", ["Before", "own", "after."]),
+    ("<svg width='1' href='/a>b' />", ["Before after."]),
+    ("<svg/>", ["Before after."]),
+    ("<svg viewBox='0 0 1 1'><path d='M0'/><text>no</text></svg>", ["Before after."]),
+    ("<script>if (a</b/>1) x</script>", ["Before after."]),
+    ("<math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math>", ["Before x = 1 2 after."]),
+    ("<math/>", ["Before after."]),
+])
+def test_text_around_drawings_formulas_and_custom_elements(inside, texts):
+    page = main_text.Parser().parse(f"<article><p>Before {inside} after.</p><p>Last.</p></article>")
+    assert page.texts == [*texts, "Last."]
