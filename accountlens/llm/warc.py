@@ -6,9 +6,12 @@ gzip-compressed archive per task. Pages with the same payload are stored once;
 the others become ``revisit`` records that refer to it.
 
 Reading streams the archives line by line and gives a payload as rows of
-(record, chunk number) with the digest and length so far. No record is ever
-held as a whole: a chunk leaves as soon as it is full, and its last row carries
-the digest of the whole payload.
+(record, chunk number) with the digest and length so far. A chunk leaves as soon
+as it is full, and a payload's last row carries the digest of the whole payload.
+
+Memory has to hold the longest record when writing, as each is built as one
+string, and the longest line when reading: a payload without line breaks, such
+as minified HTML, is one value before it is cut into chunks.
 """
 
 from __future__ import annotations
