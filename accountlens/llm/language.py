@@ -23,6 +23,8 @@ from accountlens.llm.texts import Block, blocks
 #: Longest byte sequence of the spectrum, and the number of hash buckets for all lengths together.
 SPECTRUM = 4
 BUCKETS = 1 << 13
+#: Longer texts are scored in pieces of about this size: they'd fill most buckets, whatever their language.
+PIECE_BYTES = 1 << 14
 #: Labelled texts per language for fitting, and landmarks among them.
 PER_LANGUAGE = 300
 LANDMARKS = 40
@@ -57,8 +59,18 @@ class Model:
     weights: np.ndarray
 
     def scores(self, block: Block) -> np.ndarray:
-        near = spectrum(block) @ self.landmarks.T
-        return np.hstack([near, np.ones((len(near), 1), np.float32)]) @ self.weights
+        """A score per text and language, the mean over the text's pieces."""
+        size = block.ends - block.starts
+        n = np.maximum(-(-size // PIECE_BYTES), 1)
+        text = np.repeat(np.arange(len(block)), n)
+        k = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+        starts, ends = (block.starts[text] + size[text] * x // n[text] for x in (k, k + 1))
+        total = np.zeros((len(block), len(self.languages)))
+        for at in range(0, len(text), 512):  # rows of the spectrum in memory at once
+            a, b = starts[at:at + 512], ends[at:at + 512]
+            near = spectrum(Block(0, block.data[a[0]:b[-1]], a - a[0], b - a[0])) @ self.landmarks.T
+            np.add.at(total, text[at:at + 512], np.hstack([near, np.ones((len(near), 1), np.float32)]) @ self.weights)
+        return total / n[:, None]
 
 
 def fit(documents: DataFrame, text_col: str, lang_col: str, id_col: str,
@@ -116,12 +128,8 @@ def predict(documents: DataFrame, model: Model, text_col: str = "text") -> DataF
             lang, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             if model.languages:
                 for b in blocks(batch.column(text_col)):
-                    for at in range(0, len(b), 512):  # rows of the spectrum in memory at once
-                        part = Block(at, b.data[b.starts[at]:b.ends[min(at + 512, len(b)) - 1]],
-                                     b.starts[at:at + 512] - b.starts[at], b.ends[at:at + 512] - b.starts[at])
-                        s = model.scores(part)
-                        to = slice(b.first + at, b.first + at + len(part))
-                        lang[to], score[to] = s.argmax(axis=1), np.clip(s.max(axis=1), 0, 1)
+                    s, to = model.scores(b), slice(b.first, b.first + len(b))
+                    lang[to], score[to] = s.argmax(axis=1), np.clip(s.max(axis=1), 0, 1)
             pred = names.take(pa.array(lang)) if model.languages else pa.nulls(batch.num_rows, pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, pred, pa.array(score)],
                                              names=[*batch.schema.names, "lang_pred", "score"])

@@ -208,3 +208,10 @@ def test_article_among_other_blocks(spark):
 def test_text_around_drawings_formulas_and_custom_elements(inside, texts):
     page = main_text.Parser().parse(f"<article><p>Before {inside} after.</p><p>Last.</p></article>")
     assert page.texts == [*texts, "Last."]
+
+
+def test_long_texts_score_as_the_mean_of_their_pieces():
+    a, b = (prose(k, 9000)[:language.PIECE_BYTES] for k in (50, 51))
+    block = lambda *texts: next(language.blocks(language.pa.array(texts)))
+    model = language.Model(["xx"], language.spectrum(block(prose(52, 300))), np.ones((2, 1), np.float32))
+    assert np.allclose(model.scores(block(a + b)), model.scores(block(a, b)).mean(axis=0), atol=1e-5)
