@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.llm import decontamination, jaccard, language, main_text, mixing, quality, repeats, url_rules, vector_search, warc
+from accountlens.llm import (decontamination, jaccard, language, main_text, mixing, packing, quality, repeats, url_rules,
+                             vector_search, warc)
 from accountlens.session import work_dir
 
 #: Share of each language in the training mix.
@@ -93,3 +96,15 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes and more that occur twice."""
     left = repeats.without_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in training sequences of 2048 tokens, each piece with a checksum of its tokens.
+
+    The vocabulary file lies in ``tokenizer_dir``, by default the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(table(spark, sf_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
