@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from accountlens.llm.texts import Block, blocks, words
 
 #: Tokens that are planned together, and how many of them at the end are planned again with what follows.
 PLAN_TOKENS, OPEN_TOKENS = 1 << 20, 1 << 16
-#: Distinct words, and their tokens, that a task remembers at most before it starts anew.
-WORDS_KEPT, TOKENS_KEPT = 1_000_000, 8_000_000
+#: Distinct words, and their tokens, that a process remembers at most before it starts anew.
+WORDS_KEPT, TOKENS_KEPT = 2_000_000, 12_000_000
 #: Tokens between two places to cut where no sentence ends.
 STRIDE = 128
 #: What a token is followed by.
@@ -114,6 +115,13 @@ class WordTokens:
         return tokens, follows, np.diff(ends, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_tokens(definition: str, end_id: int) -> WordTokens:
+    """An encoder that later tasks of the same process use again, with the words that it knows."""
+    from tokenizers import Tokenizer
+    return WordTokens(Tokenizer.from_str(definition), end_id)
+
+
 def places_to_cut(follows: np.ndarray, costs: Costs) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may begin or end, and what a cut there costs."""
     ends = np.flatnonzero(follows) + 1
@@ -234,8 +242,7 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        encode, packer = WordTokens(Tokenizer.from_str(definition.value), end_id), None
+        encode, packer = word_tokens(definition.value, end_id), None
         for batch in batches:
             ids = batch.column("id")
             packer = packer or Packer(ids.type, length, costs, TaskContext.get().partitionId() << 33)
