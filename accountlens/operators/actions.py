@@ -8,15 +8,18 @@ its rendered text. No text generation is involved.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import round_int
-from accountlens.operators.rankings import top_k
+from accountlens.operators.graph import reachable
+from accountlens.operators.rankings import number_rows, top_k
 from accountlens.operators.scoring import ScoreInputs, account_stats, account_stats_by_load, as_date, health_value
 from accountlens.operators.segments import assign_segment, in_segment
+from accountlens.session import written
 
 FACT_COLUMNS = ("account_id", "page_views", "demo_visits", "adoption", "api_calls", "last_login",
                 "open_cases", "escalated_cases", "open_deals", "open_amount")
@@ -82,22 +85,82 @@ def most_active_contact(activity: DataFrame) -> DataFrame:
         "account_id", "c.contact_id", "c.email", "c.api_calls_30d", "c.page_views_30d")
 
 
-def at_risk_accounts(stats: DataFrame, as_of, k: int = 10) -> DataFrame:
-    """At Risk accounts with four risk signals, ranked; the first ``k``.
-
-    ``stats`` comes from :func:`stats_with_changes`, here and in the two rankings below.
-    """
+def risk_signals(stats: DataFrame, as_of) -> DataFrame:
+    """At Risk accounts with the signals that tell how urgent they are."""
     days = F.datediff(F.lit(as_date(as_of)), F.col("last_login")).cast("int")
-    cand = stats.where(in_segment("At Risk")).withColumns({
+    return stats.where(in_segment("At Risk")).withColumns({
         "days_since_login": days,
         "adoption_falling": F.col("change_adoption") < 0,
         "stale_login": days > 14,
         "web_falling": F.coalesce(F.col("change_web_engagement") < 0, F.lit(False)),
     })
-    order = [F.col("escalated_cases").desc(), F.col("days_since_login").desc_nulls_last(),
-             F.col("health_score").asc(), F.col("account_id").asc()]
-    return top_k(cand, order, k, ["account_id", "account_name", "health_score", "escalated_cases",
-                                  "days_since_login", "adoption_falling", "stale_login", "web_falling"])
+
+
+def risk_order() -> list[Column]:
+    """Most urgent accounts first."""
+    return [F.col("escalated_cases").desc(), F.col("days_since_login").desc_nulls_last(),
+            F.col("health_score").asc(), F.col("account_id").asc()]
+
+
+def at_risk_accounts(stats: DataFrame, as_of, k: int = 10) -> DataFrame:
+    """At Risk accounts with four risk signals, ranked; the first ``k``.
+
+    ``stats`` comes from :func:`stats_with_changes`, here and in the two rankings below.
+    """
+    return top_k(risk_signals(stats, as_of), risk_order(), k,
+                 ["account_id", "account_name", "health_score", "escalated_cases", "days_since_login",
+                  "adoption_falling", "stale_login", "web_falling"])
+
+
+def at_risk_review(inp: ScoreInputs, contacts: DataFrame, as_of, lookback_days: int = 30) -> DataFrame:
+    """Every At Risk account by urgency: its measures before and now, the next step and whom to contact.
+
+    ``contacts`` names the contact to engage per account, see :func:`most_active_contact`. Before means
+    at the earliest usage load of the last ``lookback_days`` days before ``as_of``.
+    """
+    as_of = as_date(as_of)
+    stats = written(stats_with_changes(inp, as_of).where(in_segment("At Risk")), "at_risk_review")
+    steps = next_best_actions(stats).groupBy("account_id").agg(F.min_by("action", "priority").alias("next_step"))
+    day = F.col("snapshot_date")
+    first_load = (inp.usage.where((day >= F.lit(as_of - dt.timedelta(days=lookback_days))) & (day < F.lit(as_of)))
+                  .agg(F.min(day)).first()[0])
+    now = number_rows(risk_signals(stats, as_of), risk_order(), "urgency").select(
+        "account_id", F.col("urgency").cast("int"), "health_score", round_int("product_adoption").alias("adoption_now"),
+        round_int("web_engagement").alias("web_now"), "days_since_login", "escalated_cases")
+    if first_load:
+        before = account_stats(inp, first_load, only=stats.select("account_id")).select(
+            "account_id", round_int("product_adoption").alias("adoption_before"),
+            round_int("web_engagement").alias("web_before"))
+        now = now.join(before, "account_id", "left")
+    else:
+        now = now.withColumns({c: F.lit(None).cast("int") for c in ("adoption_before", "web_before")})
+    return (now.join(steps, "account_id", "left").join(contacts.select("account_id", "contact_id"), "account_id", "left")
+            .select("account_id", "urgency", "health_score", "adoption_before", "adoption_now", "web_before", "web_now",
+                    "days_since_login", "escalated_cases", "next_step", "contact_id"))
+
+
+def revenue_at_risk(stats: DataFrame, users: DataFrame) -> DataFrame:
+    """Open deals of all accounts, and of the At Risk ones, of every user's team; a last row has what nobody owns.
+
+    A team is the user and everyone below, however far; chains of managers may loop.
+    """
+    owned = assign_segment(stats.withColumn("health_score", round_int(health_value())))
+    risk = F.col("segment") == "At Risk"
+    sums = {"accounts": F.count(F.lit(1)), "at_risk_accounts": F.count_if(risk), "open_deals": F.sum("open_deals"),
+            "open_amount": F.sum("open_amount"), "at_risk_deals": F.sum(F.when(risk, F.col("open_deals"))),
+            "at_risk_amount": F.sum(F.when(risk, F.col("open_amount")))}
+    owners = written(owned.groupBy("owner_id").agg(*[c.alias(name) for name, c in sums.items()]), "revenue_at_risk")
+    ids = users.select(F.col("user_id").alias("node"))
+    managers = users.select(F.col("user_id").alias("node"), F.col("manager_id").alias("above"))
+    teams = reachable(ids, managers.join(ids.select(F.col("node").alias("above")), "above", "left_semi"))
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+
+    by_user = (teams.join(owners, F.col("node") == F.col("owner_id"), "left").groupBy(F.col("above").alias("user_id"))
+               .agg(*[total(c) for c in sums]))
+    nobodys = owners.join(ids, F.col("node") == F.col("owner_id"), "left_anti").agg(*[total(c) for c in sums])
+    return by_user.unionByName(nobodys.select(F.lit("unassigned").alias("user_id"), "*"))
 
 
 def upsell_candidates(stats: DataFrame, k: int = 10, advanced_probability: int = 65) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components of graphs of any size and shape.
+"""Connected components and reachability in graphs of any size and shape.
 
 :func:`components` alternates the large-star and small-star steps of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (2014). Each step points the
@@ -64,3 +64,32 @@ def components(edges: DataFrame) -> DataFrame:
             return written.select(F.col("u").alias("node"), F.col("v").alias("label"))
         state, number = new, number + 1
         edges = _small_star(_large_star(written).distinct())
+
+
+def reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every ``node`` with each node ``above`` that a chain of edges leads to, itself included, once.
+
+    ``nodes`` has ``node``; ``edges`` leads from ``node`` to ``above`` and may loop. Chains double in
+    length from round to round, and a round that finds no new pair is the last one. The result has as
+    many rows as there are such pairs, so it suits hierarchies, where nodes have few others above them.
+    """
+    spark = nodes.sparkSession
+    root = work_dir(spark, "reachable")
+    # ``steps`` leads exactly as far as ``found`` is complete.
+    found = nodes.select("node", F.col("node").alias("above")).distinct()
+    steps = edges.select("node", "above").distinct()
+    known, number = None, 0
+    while True:
+        path, watch = f"{root}/round={number}", Observation(f"round {number}")
+        steps.write.parquet(f"{path}/steps")
+        found.observe(watch, F.count(F.lit(1)).alias("n")).write.parquet(f"{path}/found")
+        if number:
+            remove_folder(spark, f"{root}/round={number - 1}")
+        steps, found = (spark.read.parquet(f"{path}/{name}") for name in ("steps", "found"))
+        if watch.get["n"] == known:
+            return found
+        known, number = watch.get["n"], number + 1
+        via = steps.withColumnRenamed("above", "via")
+        farther = via.join(found.withColumnRenamed("node", "via"), "via").select("node", "above")
+        found = found.unionByName(farther).distinct()
+        steps = via.join(steps.withColumnRenamed("node", "via"), "via").select("node", "above").distinct()

@@ -6,11 +6,11 @@ and the identifiers they share, see :mod:`accountlens.operators.graph`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions import is_shared_mailbox, normalize_email
-from accountlens.functions.columns import SHARED_LOCAL_PARTS
+from accountlens.functions.columns import SHARED_LOCAL_PARTS, is_blank
 from accountlens.operators.graph import components, stars
 
 #: Order in which sources give profile fields.
@@ -119,7 +119,50 @@ def resolve_rules(contacts: DataFrame, web: DataFrame, usage: DataFrame,
     edges = edge_sets[0]
     for e in edge_sets[1:]:
         edges = edges.unionByName(e)
-    labels = connected_components(parties, edges)
+    return with_member_counts(parties, connected_components(parties, edges))
+
+
+#: What a rule may compare: contacts have all of these, web and product parties only e-mails.
+IDENTIFIERS = ("email", "phone", "first_name", "last_name", "account_id")
+
+
+def phone_digits(phone: str) -> Column:
+    """A phone number's digits, without the leading 1 of an eleven-digit number; null if there are none."""
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    return F.nullif(F.regexp_replace(digits, "^1([0-9]{10})$", "$1"), F.lit(""))
+
+
+def resolve_ruleset(contacts: DataFrame, web: DataFrame, usage: DataFrame,
+                    rules=(("email",), ("phone", "last_name"))) -> DataFrame:
+    """Resolve parties into persons by rules that may each ask for several identifiers at once.
+
+    Two parties match by a rule if they share a value of every identifier (see
+    :data:`IDENTIFIERS`) in it; a contact has up to two e-mails. Any match merges,
+    transitively. Names are compared trimmed and in lower case; null and blank
+    values never match. Returns the columns of :func:`resolve_rules`.
+    """
+    for rule in rules:
+        if not rule or set(rule) - set(IDENTIFIERS):
+            raise ValueError(f"a rule needs some of {IDENTIFIERS}, not {rule!r}")
+    parties, emails = resolution_parties(contacts, web, usage)
+    names = {c: F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("first_name", "last_name")}
+    account = F.when(~is_blank("account_id"), F.col("account_id"))
+    fields = contacts.select(F.concat(F.lit("crm:"), "id").alias("node"), phone_digits("phone").alias("phone"),
+                             *[c.alias(name) for name, c in names.items()], account.alias("account_id"))
+    edges = emails.select("node", F.lit(None).cast("string").alias("ident")).limit(0)
+    for number, rule in enumerate(rules):
+        rows = emails.withColumnRenamed("ident", "email") if "email" in rule else fields
+        if "email" in rule and len(set(rule)) > 1:
+            rows = rows.join(fields, "node")
+        known = rows.dropna(subset=list(rule))
+        # As JSON the values can't run into each other.
+        ident = F.to_json(F.array(F.lit(str(number)), *[F.col(c) for c in sorted(set(rule))]))
+        edges = edges.unionByName(known.select("node", ident.alias("ident")))
+    return with_member_counts(parties, connected_components(parties, edges))
+
+
+def with_member_counts(parties: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per party with its person and the number of parties this person has."""
     links = parties.join(labels, "node").select("source", "party_id", F.col("label").alias("unified_id"))
     sizes = links.groupBy("unified_id").agg(F.count(F.lit(1)).alias("n_members"))
     return links.join(sizes, "unified_id").select("source", "party_id", "unified_id", "n_members")

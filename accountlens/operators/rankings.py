@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import hash_unit
+from accountlens.session import written
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str | Column]) -> DataFrame:
@@ -19,6 +20,23 @@ def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str | Column
     return ranked.select("rank", *columns)
 
 
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """All rows of ``df`` numbered 1, 2, 3 ... in ``order`` (which must be total) in column ``name``.
+
+    The rows are sorted in ranges, one per task, and each knows its place in its range. Only the
+    sizes of the ranges, one row each, are added up in one task.
+    """
+    place = f"{name}__place"
+    rows = written(df.orderBy(*order).withColumn(place, F.monotonically_increasing_id()), "number_rows")
+    # The id's upper bits number the range, its lower 33 bits the row in it.
+    rows = rows.withColumn(f"{name}__range", F.shiftright(place, 33))
+    earlier = Window.orderBy(f"{name}__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(f"{name}__range").agg(F.count(F.lit(1)).alias("size")).select(
+        f"{name}__range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias(f"{name}__before"))
+    number = F.col(f"{name}__before") + F.col(place).bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(sizes, f"{name}__range").select(*df.columns, number.alias(name))
+
+
 def preview(df: DataFrame, order: list[Column], n: int, columns: list[str | Column]) -> DataFrame:
     """The first ``n`` rows of a result in a fixed order, with their rank."""
     return top_k(df, order, n, columns)

@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accountlens.functions import round_int
+from accountlens.functions import normalize_email, round_int
 from accountlens.operators.attributes import case_flags, deal_flags
 
 #: Weights of adoption, web engagement, support health and deal momentum.
@@ -231,11 +231,15 @@ def account_stats(inp: ScoreInputs, as_of, only: DataFrame | None = None) -> Dat
     people = None if only is None else emails
     usage = usage_stats(emails, latest_load(inp.usage, as_of, people))
     web = web_stats(emails, latest_load(inp.web, as_of, people))
+    return join_stats(inp, usage, web, contact_counts(emails), as_of)
+
+
+def join_stats(inp: ScoreInputs, usage: DataFrame, web: DataFrame, contacts: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per account row from sums per account: given ones of activity and contacts, own ones of cases and deals."""
     accounts = inp.accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name"),
-                                   "industry")
+                                   "industry", "owner_id")
     joined = reduce(lambda acc, side: acc.join(side, "account_id", "left"),
-                    [usage, web, case_stats(inp.cases), deal_stats(inp.deals), contact_counts(emails)],
-                    accounts)
+                    [usage, web, case_stats(inp.cases), deal_stats(inp.deals), contacts], accounts)
     return _with_components(_fill_zero(joined.withColumn("as_of", F.lit(as_of))))
 
 
@@ -288,6 +292,34 @@ def health_score(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS, only: DataFra
     return score_rows(account_stats(inp, as_of, only), weights)
 
 
+def unified_health_score(inp: ScoreInputs, links: DataFrame, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """The health score with activity counted per person, whichever of their e-mails it came under.
+
+    ``links`` names the person (``unified_id``) of every party (``source``, ``party_id``).
+    An account's people are those with a contact there; someone in two accounts
+    counts in both. Activity is summed per person first, so neither a person with
+    very many rows nor one in very many accounts multiplies rows.
+    """
+    as_of = as_date(as_of)
+    crm = links.where(F.col("source") == "crm").select(F.col("party_id").alias("id"), "unified_id")
+    people = (inp.contacts.where(F.col("account_id").isNotNull()).select("id", "account_id").join(crm, "id")
+              .select("account_id", "unified_id").distinct())
+
+    def per_account(stats, summary: DataFrame, source: str) -> DataFrame:
+        parties = links.where(F.col("source") == source).select(
+            F.col("unified_id").alias("account_id"), F.col("party_id").alias("email"), F.lit(1).alias("n"))
+        rows = latest_load(summary, as_of).withColumn("user_email", normalize_email("user_email"))
+        persons = stats(parties, rows).withColumnRenamed("account_id", "unified_id")
+        sums = [F.max(c).alias(c) if c == "last_login" else F.sum(c).alias(c)
+                for c in persons.columns if c != "unified_id"]
+        return people.join(persons, "unified_id").groupBy("account_id").agg(*sums)
+
+    counts = people.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_contacts"))
+    stats = join_stats(inp, per_account(usage_stats, inp.usage, "product"), per_account(web_stats, inp.web, "web"),
+                       counts, as_of).withColumnRenamed("n_contacts", "people")
+    return score_rows(stats, weights, keys=("account_id", "account_name", "industry", "people"))
+
+
 def score_history(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:
     """The score and its rounded components per account at every usage load on or before ``as_of``."""
     stats = account_stats_by_load(inp).where(F.col("as_of") <= F.lit(as_date(as_of)))
@@ -304,3 +336,20 @@ def with_compat_support(stats: DataFrame) -> DataFrame:
 def health_score_compat(inp: ScoreInputs, as_of, weights=DEFAULT_WEIGHTS) -> DataFrame:
     """The health score with the original join's fan-out in the support component."""
     return score_rows(with_compat_support(account_stats(inp, as_of)), weights, support="support_compat")
+
+
+#: The score's components, in the order of their weights.
+COMPONENTS = ("product_adoption", "web_engagement", "support_health", "deal_momentum")
+
+
+def score_drivers(inp: ScoreInputs, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """Per account and load: what each component added to the score since the previous load, and which one most."""
+    stats = account_stats_by_load(inp).withColumn("health_score", round_int(health_value(weights)))
+    before = Window.partitionBy("account_id").orderBy("as_of")
+    points = {f"{c}_points": F.round(F.lit(float(w)) * (F.col(c) - F.lag(c).over(before)), 6)
+              for c, w in zip(COMPONENTS, weights)}
+    moved = stats.withColumns({"change_health_score": F.col("health_score") - F.lag("health_score").over(before),
+                               **points})
+    most = F.greatest(*[F.abs(p) for p in points])
+    driver = F.coalesce(*[F.when((most > 0) & (F.abs(f"{c}_points") == most), F.lit(c)) for c in COMPONENTS])
+    return moved.select("account_id", "as_of", "health_score", "change_health_score", *points, driver.alias("driver"))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import actions, links, scoring, segments
+from accountlens.operators import actions, forecast, links, scoring, segments
 from accountlens.operators.rankings import sample_exact as sample_rows
 from accountlens.sources.tables import SourceTables
 
 
+#: The load before the last one, whose forecast can be compared with what came.
+LAST_FORECAST_LOAD = DEFAULT_AS_OF - dt.timedelta(days=7)
+
+
 def _inputs(spark: SparkSession, source_dir: str) -> scoring.ScoreInputs:
     return scoring.ScoreInputs.from_tables(SourceTables(spark, source_dir))
 
@@ -47,6 +53,23 @@ def at_risk_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return actions.at_risk_accounts(actions.stats_with_changes(_inputs(spark, source_dir), as_of), as_of, k)
 
 
+def at_risk_review(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Review list of all At Risk accounts: why, how urgent, the next step and whom to contact."""
+    contacts = actions.most_active_contact(_activity(spark, source_dir, as_of))
+    return actions.at_risk_review(_inputs(spark, source_dir), contacts, as_of)
+
+
+def at_risk_forecast(spark: SparkSession, source_dir: str, as_of=LAST_FORECAST_LOAD) -> DataFrame:
+    """The probability of each account to be At Risk at the weekly load after ``as_of``."""
+    return forecast.at_risk_forecast(_inputs(spark, source_dir), as_of)
+
+
+def revenue_at_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open deal value that hangs on At Risk accounts, per sales user with everyone who reports to them."""
+    return actions.revenue_at_risk(scoring.account_stats(_inputs(spark, source_dir), as_of),
+                                   SourceTables(spark, source_dir).sales_users)
+
+
 def upsell_candidates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Ranked Upsell Ready accounts with their readiness evidence."""
     return actions.upsell_candidates(actions.stats_with_changes(_inputs(spark, source_dir), as_of), k)

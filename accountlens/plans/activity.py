@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import activity, profiles
+from accountlens.operators import activity, profiles, visitors
 from accountlens.sources.tables import SourceTables
 
 
@@ -45,3 +45,8 @@ def upsert_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def firmographic_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current firmographic profile per company domain."""
     return profiles.firmographic_latest(SourceTables(spark, source_dir).firmographics)
+
+
+def stitch_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page view with its person; anonymous ones go to the person seen before or after in the same browser."""
+    return visitors.stitch_visitors(SourceTables(spark, source_dir).web_events)

@@ -37,6 +37,12 @@ def resolve_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.resolve_rules(t.crm_contacts, t.web_analytics, t.product_usage)
 
 
+def resolve_ruleset(spark: SparkSession, source_dir: str, rules=(("email",), ("phone", "last_name"))) -> DataFrame:
+    """Parties resolved by rules of the caller's that may combine e-mail, phone, names and account."""
+    t = SourceTables(spark, source_dir)
+    return identity.resolve_ruleset(t.crm_contacts, t.web_analytics, t.product_usage, rules)
+
+
 def identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per party with its unified person id."""
     t = SourceTables(spark, source_dir)

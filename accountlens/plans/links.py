@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.functions import company_key, website_domain
-from accountlens.operators import identity, links, scoring
+from accountlens.operators import links, merging, scoring
 from accountlens.sources.tables import SourceTables
 
 
@@ -69,13 +68,7 @@ def orphan_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts entered more than once, linked by company key or website domain, transitively."""
-    a = SourceTables(spark, source_dir).crm_accounts.select(
-        F.col("id").alias("node"), company_key("name").alias("key"), website_domain("website").alias("domain"))
-    edges = (a.select("node", F.concat(F.lit("name:"), F.col("key")).alias("ident"))
-             .where(F.col("ident").isNotNull())
-             .unionByName(a.where(F.col("domain") != "")
-                          .select("node", F.concat(F.lit("domain:"), F.col("domain")).alias("ident"))))
-    labels = identity.connected_components(a.select("node"), edges)
+    labels = merging.company_groups(SourceTables(spark, source_dir).crm_accounts)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes.where(F.col("group_size") >= 2), "label")
             .select(F.col("node").alias("account_id"), F.col("label").alias("group_id"), "group_size"))

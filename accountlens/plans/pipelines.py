@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import identity, metrics, model, scoring, segments
+from accountlens.operators import identity, merging, metrics, model, scoring, segments
 from accountlens.plans import actions as action_jobs
 from accountlens.plans.identity import identity_links
 from accountlens.session import work_dir
-from accountlens.sources.tables import SourceTables
+from accountlens.sources.tables import SourceTables, read_table, table_path
 
 
 def identity_resolution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -27,6 +27,28 @@ def identity_resolution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return links.select("source", "party_id", "unified_id")
 
 
+def merge_accounts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts entered more than once and move their contacts, deals and cases; return the merged records.
+
+    Writes ``crosswalk`` (every account id with the surviving one) and the four CRM tables, in which
+    every job can read them again, to ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "merge_accounts")
+    t = SourceTables(spark, source_dir)
+    merging.company_groups(t.crm_accounts).select(
+        F.col("node").alias("account_id"), F.col("label").alias("surviving_id")).write.parquet(f"{out_dir}/crosswalk")
+    crosswalk = spark.read.parquet(f"{out_dir}/crosswalk")
+    merging.merge_accounts(t.crm_accounts, crosswalk).write.parquet(table_path(out_dir, "crm_accounts"))
+    merged = spark.read.parquet(table_path(out_dir, "crm_accounts")).withColumnRenamed("id", "account_id")
+    children = {"contacts": "crm_contacts", "opportunities": "crm_opportunities", "cases": "crm_cases"}
+    for name, table in children.items():
+        merging.move_to_survivors(t.get(table), crosswalk).write.parquet(table_path(out_dir, table))
+        counts = read_table(spark, out_dir, table).groupBy("account_id").agg(F.count(F.lit(1)).alias(name))
+        merged = merged.join(counts, "account_id", "left")
+    return merged.select("account_id", "name", "website", "industry", "number_of_employees", "annual_revenue", "phone",
+                         "owner_id", "merged", *[F.coalesce(c, F.lit(0)).alias(c) for c in children])
+
+
 def write_score_snapshot(scores: DataFrame, path: str) -> None:
     """Write score rows partitioned by ``as_of``, replacing only the snapshots being written."""
     (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import scoring, segments
+from accountlens.operators import identity, scoring, segments
+from accountlens.session import written
 from accountlens.sources.tables import SourceTables
 
 
@@ -50,6 +51,18 @@ def health_score_compat(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return scoring.health_score_compat(_inputs(spark, source_dir), as_of)
 
 
+def unified_health_score(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The health score over unified people, so activity counts whichever of their e-mails it came under."""
+    t = SourceTables(spark, source_dir)
+    links = written(identity.identity_links(t.crm_contacts, t.web_analytics, t.product_usage), "unified_health_score")
+    return scoring.unified_health_score(scoring.ScoreInputs.from_tables(t), links, as_of)
+
+
+def score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and weekly load, the component that moved the health score most since the previous load."""
+    return scoring.score_drivers(_inputs(spark, source_dir))
+
+
 def strict_facts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Score plus the demo visits and open deals the strict segment rules read."""
     stats = scoring.account_stats(_inputs(spark, source_dir), as_of)
