@@ -20,6 +20,8 @@ Documents with equal sets are one throughout, so copies cost nothing.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -31,15 +33,19 @@ from accountlens.session import work_dir
 
 #: Most shingles of all documents that are joined in one task.
 REGION_SHINGLES = 2_000_000
-#: Documents that need comparing, a hundred bytes or so each, up to which their ids go to every task.
+#: Places where documents are compared, a hundred bytes or so each, up to which they go to every task.
 SENT_ROWS = 200_000
 #: Regions of so many documents are compared directly.
 LEAF = 48
 
 
+#: Shingles that every document looks at beyond the least number, besides a tenth of its own.
+SPARE = 12
+
+
 def spare(n):
     """Shingles that a document of ``n`` looks at beyond the least number; never falls as ``n`` grows."""
-    return 1 + n // 10
+    return SPARE + n // 10
 
 
 def set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -178,7 +184,7 @@ def _regions(heads: DataFrame, percent: int, most: int, keep) -> DataFrame:
     # Two sets within the threshold share more shingles of their heads than either skips here, and both skip the
     # most common first, so the rarest that they share stays with both.
     partner = F.ceil(F.col("n") * percent / 100)
-    skipped = 1 + F.floor(partner / 10)
+    skipped = SPARE + F.floor(partner / 10)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("held"), "shingle"))
     used = keep(pairs.withColumn("rank", rank).where(F.col("rank") > skipped).select("key", "n", "shingle"), "used")
     joined = components(stars(used, "key", "shingle"))
@@ -189,14 +195,18 @@ def _regions(heads: DataFrame, percent: int, most: int, keep) -> DataFrame:
     sized = placed.join(sizes, "region")
     fitting = sized.where(F.col("total") <= most).select("key", F.concat_ws(":", F.lit("all"), "region").alias("region"))
 
-    # A region too large for a task falls back to those of its shingles, and these to pairs of blocks.
-    large = used.join(sized.where(F.col("total") > most).select("key"), "key")
-    single = large.groupBy("shingle").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Sets within the threshold also have sizes within it, so a region too large for a task is divided by size:
+    # each part holds the sets of two neighbouring steps, and only one still too large is joined in pairs of blocks.
+    step = F.floor(F.log(F.col("n").cast("double")) / (math.log(100 / percent) + 1e-9))
+    banded = (sized.where(F.col("total") > most)
+              .select("key", "n", "region", F.explode(F.array(step, step + 1)).alias("step")))
     parts = F.greatest(F.lit(1), F.ceil(F.col("total") * 2 / most)).cast("int")
-    large = (large.join(single.withColumn("parts", parts), "shingle")
-             .withColumn("own", F.pmod(F.xxhash64("key", "shingle"), F.col("parts")).cast("int"))
+    parts = F.when(F.col("total") <= most, 1).otherwise(parts)
+    groups = banded.groupBy("region", "step").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets"))
+    large = (banded.join(groups.where("sets > 1").withColumn("parts", parts), ["region", "step"])
+             .withColumn("own", F.pmod(F.xxhash64("key", "step"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    block = F.concat_ws(":", "shingle", F.least("own", "other"), F.greatest("own", "other"))
+    block = F.concat_ws(":", "region", "step", F.least("own", "other"), F.greatest("own", "other"))
     return fitting.unionByName(large.select("key", block.alias("region")))
 
 
@@ -229,7 +239,7 @@ def similar_groups(documents: DataFrame, size: int = 3, percent: int = 90, id_co
     lent = (least.select("key", "one.id", "one.text_hash").join(regions, "key")
             .groupBy("id", "text_hash").agg(F.collect_set("region").alias("regions")))
     lent = keep(lent, "lent")
-    if lent.count() <= SENT_ROWS:
+    if (lent.agg(F.sum(F.size("regions"))).first()[0] or 0) <= SENT_ROWS:
         lent = F.broadcast(lent)  # else the texts are shuffled to it
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
     texts = documents.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"),

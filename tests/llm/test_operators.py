@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from accountlens.llm import (decontamination, jaccard, language, main_text, mixing, quality, repeats, url_rules,
                              vector_search, warc)
+from accountlens.session import written
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
@@ -49,6 +51,25 @@ def test_groups_of_similar_documents(spark, texts):
         assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_large_regions_send_each_document_to_few_tasks(spark):
+    # Invented near copies of one text, of many lengths, that all belong together.
+    base = prose(9, 900).split()
+    rows = []
+    for k in range(300):
+        own = base[:100 + k * 2]
+        own[k % 90] = f"own{k}"
+        rows.append((k, " ".join(own)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    heads = jaccard.shingle_heads(frame, "doc_id", "text", 3, 90)
+    most = 40_000
+    sent = jaccard._regions(heads, 90, most, lambda df, name: written(df, "test"))
+    per_text = sent.groupBy("key").count().agg(F.max("count"), F.count(F.lit(1))).first()
+    assert tuple(per_text)[1] == 300 and per_text[0] <= 8
+    whole = jaccard.similar_groups(frame).collect()
+    assert sorted(jaccard.similar_groups(frame, region_shingles=most).collect()) == sorted(whole)
+    assert {r.component_id for r in whole} == {0}
+
+
 def test_repeated_passages_are_cut(spark, texts):
     width, data = 200, [(t or "").encode() for _, t in texts]
     seen = Counter(b[k:k + width] for b in data for k in range(len(b) - width + 1))
