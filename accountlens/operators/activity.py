@@ -107,8 +107,9 @@ def usage_rollup(usage_events: DataFrame, as_of, days: int = 30) -> DataFrame:
 
 def active_users(usage: DataFrame) -> DataFrame:
     """Each distinct product usage row with the count of rows of its company in its load."""
-    rows = usage.dropDuplicates(["snapshot_date", "user_email"]).select("user_email", "company_domain",
-                                                                          "snapshot_date")
+    # Written, so that the table isn't read again for the counts.
+    rows = written(usage.select("user_email", "company_domain", "snapshot_date")
+                   .dropDuplicates(["snapshot_date", "user_email"]), "active_users")
     counts = rows.groupBy("company_domain", "snapshot_date").agg(F.count(F.lit(1)).alias("user_count"))
     return rows.join(counts, ["company_domain", "snapshot_date"], "left").select(
         "user_email", "company_domain", "snapshot_date", "user_count")
@@ -165,6 +166,63 @@ def rollup_from_daily(daily: DataFrame, as_of, days: int = 30) -> DataFrame:
         F.sum("api_calls").cast("long").alias("api_calls_30d"))
 
 
+#: What session partials add up, keep the latest of, and keep with the event that told it last.
+SESSION_SUMS = ("page_views", "product_pages", "demo_visits", "seconds", "api_calls", "mb")
+SESSION_LATEST = ("last_visit", "last_login", "score", "company")
+SESSION_KEYS = ("user_email", "day", "feed", "session_id")
+
+
+def activity_steps(web_events: DataFrame, usage_events: DataFrame) -> DataFrame:
+    """Every event of a person as a partial of its session and day, ready for :func:`merge_sessions`; copies are kept."""
+    def told(value: str) -> Column:
+        return F.struct("ts", "event_id", F.col(value).cast("string").alias("value"))
+
+    web = web_events.select(
+        F.lit("web").alias("feed"), "event_id", person().alias("user_email"), event_day("ts").alias("day"), "session_id",
+        F.lit(1).cast("long").alias("page_views"), (F.col("page_type") == "product").cast("long").alias("product_pages"),
+        (F.col("page_type") == "demo").cast("long").alias("demo_visits"), F.col("duration_seconds").cast("long").alias("seconds"),
+        F.col("ts").alias("last_visit"))
+    kind = F.col("event_type")
+    usage = usage_events.select(
+        F.lit("usage").alias("feed"), "event_id", person().alias("user_email"), event_day("ts").alias("day"),
+        F.col("api_calls").cast("long").alias("api_calls"), F.col("data_volume_mb").alias("mb"),
+        F.when(kind == "login", F.col("ts")).alias("last_login"), F.when(kind == "score_update", told("adoption_score")).alias("score"),
+        F.when(F.col("account_id_external").isNotNull(), told("account_id_external")).alias("company"))
+    return web.unionByName(usage, allowMissingColumns=True).where(F.col("user_email").isNotNull())
+
+
+def merge_sessions(partials: DataFrame) -> DataFrame:
+    """One partial per person, day, feed and session; partials of partials are the same."""
+    return partials.groupBy(*SESSION_KEYS).agg(
+        *[F.sum(c).alias(c) for c in SESSION_SUMS], *[F.max(c).alias(c) for c in SESSION_LATEST])
+
+
+def person_summary(sessions: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """The web and product summary of every person over the last ``days`` days, from session partials.
+
+    A session's minutes are added up over its days before the mean is taken.
+    """
+    as_of = as_date(as_of)
+    start = as_of - dt.timedelta(days=days - 1)
+    inside = sessions.where(F.col("day").between(F.lit(start), F.lit(as_of)))
+    whole = inside.groupBy("user_email", "feed", "session_id").agg(
+        *[F.sum(c).alias(c) for c in SESSION_SUMS], *[F.max(c).alias(c) for c in SESSION_LATEST])
+    people = whole.groupBy("user_email").agg(
+        *[F.sum(c).alias(c) for c in SESSION_SUMS if c != "seconds"], F.avg(F.col("seconds") / F.lit(60.0)).alias("minutes"),
+        *[F.max(c).alias(c) for c in SESSION_LATEST])
+
+    def total(c: str) -> Column:
+        return F.coalesce(c, F.lit(0)).cast("long")
+
+    return people.select(
+        "user_email", total("page_views").alias("page_views_30d"), total("product_pages").alias("product_pages_viewed"),
+        total("demo_visits").alias("demo_page_visits"), round_half_up("minutes", 1).alias("avg_session_minutes"),
+        F.to_date("last_visit").alias("last_visit_date"), F.col("company.value").alias("account_id_external"),
+        total("api_calls").alias("api_calls_30d"), F.to_date("last_login").alias("last_login_date"),
+        F.coalesce(round_half_up(F.col("mb") / F.lit(1024.0), 1), F.lit(0.0)).alias("data_volume_gb"),
+        F.col("score.value").cast("int").alias("feature_adoption_score"))
+
+
 def late_event_report(feeds: dict[str, DataFrame], delay_seconds: int = 86400) -> DataFrame:
     """Per feed and event day: events, late ones, redeliveries and the longest delay."""
     parts = []

@@ -99,19 +99,16 @@ def apply_access(accounts: DataFrame, users: DataFrame, principal: str | None =
     field's value as a string. ``principal`` limits the result to one user;
     an inactive or unknown principal sees nothing.
     """
-    fields = list(accounts.columns)
     active = users.where(F.col("is_active"))
     if principal is not None:
         active = active.where(F.col("user_id") == principal)
-    grants = (active.select(F.col("user_id").alias("principal"), F.explode("permitted_fields").alias("field"))
-              .where(F.col("field").isin(*fields)).distinct())
-    values = accounts.select(
-        F.col("id").alias("account_id"), F.col("owner_id").alias("principal"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
-                            for c in fields])).alias("fv"))
-    cells = values.select("account_id", "principal", F.col("fv.field").alias("field"),
-                          F.col("fv.value").alias("value"))
-    return cells.join(grants, ["principal", "field"]).select("principal", "account_id", "field", "value")
+    grants = active.select(F.col("user_id").alias("principal"), F.array_distinct("permitted_fields").alias("granted"))
+    own = accounts.join(grants, F.col("owner_id") == F.col("principal"))
+    # Only granted fields become rows.
+    cells = F.array_compact(F.array(*[
+        F.when(F.array_contains("granted", c), F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")))
+        for c in accounts.columns]))
+    return own.select("principal", F.col("id").alias("account_id"), F.inline(cells))
 
 
 def visible_accounts(accounts: DataFrame, users: DataFrame) -> DataFrame:

@@ -127,5 +127,6 @@ def publish_segments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Publish strict segment membership partitioned by segment; return the published rows."""
     root = out_dir or work_dir(spark, "publish_segments")
-    publish(segment_members(spark, source_dir, as_of), root, partition_by=("segment",))
-    return read_published(spark, root).select("account_id", "segment")
+    members = segment_members(spark, source_dir, as_of)
+    publish(members, root, partition_by=("segment",))
+    return read_published(spark, root, members.schema).select("account_id", "segment")

@@ -61,8 +61,9 @@ def health_score_insight(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     out_dir = out_dir or work_dir(spark, "health_score_insight")
     as_of = scoring.as_date(as_of)
     scores = scoring.health_score(scoring.ScoreInputs.from_tables(SourceTables(spark, source_dir)), as_of)
-    write_score_snapshot(scores.withColumn("as_of", F.lit(as_of)), f"{out_dir}/health_score")
-    snap = spark.read.parquet(f"{out_dir}/health_score").where(F.col("as_of") == F.lit(as_of))
+    dated = scores.withColumn("as_of", F.lit(as_of))
+    write_score_snapshot(dated, f"{out_dir}/health_score")
+    snap = spark.read.schema(dated.schema).parquet(f"{out_dir}/health_score").where(F.col("as_of") == F.lit(as_of))
     return snap.select("account_id", "account_name", "industry", "product_adoption", "web_engagement",
                        "support_health", "deal_momentum", "health_score", "as_of")
 

@@ -61,6 +61,14 @@ def stream_activity_rollup(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
         "api_calls_30d")
 
 
+def stream_person_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Every person's full 30-day web and product summary at ``as_of``, kept current from both event streams."""
+    target, checkpoint = _dirs(spark, "stream_person_summary", out_dir)
+    return jobs.stream_person_summary(read_stream(spark, source_dir, "web_events"),
+                                      read_stream(spark, source_dir, "usage_events"), as_of, target, checkpoint)
+
+
 def refresh_insights(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Score and segment snapshot at ``as_of``, rescoring accounts whose CRM record changed."""

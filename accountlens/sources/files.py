@@ -17,16 +17,19 @@ _TEXT_FORMATS = {"dateFormat": DATE_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             date_cols: tuple[str, ...] = ()) -> DataFrame:
+             date_cols: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """Header CSV with quoted values; typed by ``schema`` when given, else inferred.
 
+    Values may hold line breaks, so a file is read by one task. If they don't, ``multi_line=False``
+    splits large files over tasks.
+
     An empty quoted value reads back as '' and an unquoted empty field as null,
     matching :func:`write_csv`. ``date_cols`` are parsed as yyyy-MM-dd when
     the schema is inferred.
     """
     # The parser hands an unquoted empty field over as nullValue and a quoted one
     # as emptyValue; a nullValue no text can hold keeps the two apart.
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
               .options(**_TEXT_FORMATS).option("nullValue", "\u0000").option("emptyValue", ""))
     if schema is not None:
         return reader.schema(schema).csv(path)

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -38,7 +39,11 @@ def current_version(spark: SparkSession, root: str) -> str:
             .collect()[0]["version"])
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the current publication, partition columns included."""
+def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of the current publication, partition columns included.
+
+    One without rows and partitions has no files that tell its columns, so it takes ``schema``.
+    """
     version = current_version(spark, root)
-    return spark.read.option("basePath", f"{root}/data/version={version}").parquet(f"{root}/data/version={version}")
+    reader = spark.read.option("basePath", f"{root}/data/version={version}")
+    return (reader.schema(schema) if schema else reader).parquet(f"{root}/data/version={version}")

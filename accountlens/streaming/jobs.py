@@ -19,6 +19,9 @@ from accountlens.streaming.snapshots import SnapshotTable, bucket_of, replacing
 #: Lateness allowed on event time by the activity rollup, longer than any delay in the feeds.
 ROLLUP_LATENESS = "11 days"
 
+#: Version of a snapshot of all accounts, before that of any micro-batch.
+FIRST_SNAPSHOT = -1
+
 
 def event_time(ts: str = "ts") -> Column:
     """A timestamp-without-zone column as an instant in UTC, whatever the session time zone.
@@ -121,13 +124,40 @@ def stream_activity_rollup(web_events: DataFrame, usage_events: DataFrame, targe
     return state
 
 
+def stream_person_summary(web_events: DataFrame, usage_events: DataFrame, as_of, target: str, checkpoint: str) -> DataFrame:
+    """Keep the 30-day web and product summary of every person current from both event streams.
+
+    A micro-batch adds its new events to the partials of their sessions and days, however late they
+    are, and then summarises the people of the buckets that it touched. So a session may go on
+    over midnight, several batches or a restart. Returns the summary.
+    """
+    spark = web_events.sparkSession
+    bucket = bucket_of("user_email")
+    sessions = SnapshotTable(spark, f"{target}/sessions", "bucket", bucket)
+    people = SnapshotTable(spark, f"{target}/people", "bucket", bucket)
+    add = sessions.batches(lambda stored, fresh: activity.merge_sessions(stored.unionByName(fresh)), activity.merge_sessions)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add(batch.drop("event_id"), batch_id)
+        if not people.has_version(batch_id) and (touched := sessions.partitions(batch_id)):
+            people.commit(activity.person_summary(sessions.read(touched), as_of), batch_id)
+
+    steps = activity.activity_steps(web_events, usage_events)
+    run_available(steps.dropDuplicates(["feed", "event_id"]), checkpoint, {"foreach_batch": update})
+    summary = people.read()
+    if summary is None:
+        summary = activity.person_summary(spark.createDataFrame([], steps.schema), as_of)
+    # People move between companies, so these are counted when the summary is read.
+    return activity.count_per_group(summary, ["account_id_external"], "active_users")
+
+
 def refresh_insights(changes: DataFrame, inputs: scoring.ScoreInputs, as_of, target: str,
                      checkpoint: str) -> DataFrame:
     """Rescore accounts whose CRM record changed and keep one snapshot row per account and ``as_of``.
 
-    The first run for an ``as_of`` scores every account; later micro-batches
-    rescore only the changed ids that are accounts and replace their rows.
-    A new ``as_of`` (another target) recomputes all. Returns the snapshot.
+    The first run for an ``as_of`` takes note of the changes so far and then scores every account
+    once; later micro-batches rescore only the changed ids that are accounts and replace
+    their rows. A new ``as_of`` (another target) recomputes all. Returns the snapshot.
     """
     as_of = scoring.as_date(as_of)
     table = SnapshotTable(changes.sparkSession, target, "bucket", bucket_of("account_id"))
@@ -137,12 +167,15 @@ def refresh_insights(changes: DataFrame, inputs: scoring.ScoreInputs, as_of, tar
         return segments.assign_segment(s).select("account_id", F.lit(as_of).alias("as_of"), "health_score",
                                                  "segment")
 
-    table.commit(scores(), -1)
-
     def rescored(batch: DataFrame) -> DataFrame:
         # The changed ids filter every input, so they are written once.
         return scores(written(batch.select("account_id").distinct(), "changed_accounts"))
 
-    run_available(changes, checkpoint, {"foreach_batch": table.batches(replacing(["account_id"]), rescored)})
+    if table.has_version(FIRST_SNAPSHOT):
+        run_available(changes, checkpoint, {"foreach_batch": table.batches(replacing(["account_id"]), rescored)})
+    else:
+        # The tables are read after the feed, so they hold at least the changes that it has told of.
+        run_available(changes, checkpoint, {"foreach_batch": lambda batch, batch_id: None})
+        table.commit(scores(), FIRST_SNAPSHOT)
     state = table.read()
     return scores().limit(0) if state is None else state

@@ -59,6 +59,11 @@ class SnapshotTable:
         m = self._manifest()
         return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
 
+    def partitions(self, version: int) -> list[str]:
+        """The partitions that ``version`` has written, a handful of values."""
+        m = self._manifest()
+        return [] if m is None else [r[0] for r in m.where(F.col("version") == version).select("value").collect()]
+
     def read(self, values: list[str] | None = None) -> DataFrame | None:
         """The current rows (of the partitions in ``values`` only, when given), or None if there are none."""
         m = self._manifest()

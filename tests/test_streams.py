@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from accountlens.operators import activity, profiles, scoring
+from accountlens.plans import streams
 from accountlens.sources.tables import SCHEMAS, SourceTables
 from accountlens.streaming import jobs
 
@@ -135,3 +136,49 @@ def test_refreshed_scores_follow_changed_accounts_across_a_restart(spark, sf0001
     assert len(changed) == 2
     drop_file(spark, feed, [change(2 + k, i, "UPDATE", 2) for k, i in enumerate([*changed, "no account"])])
     assert refresh(after) == want | {i: fresh[i] for i in changed}
+
+
+def summaries(spark, source):
+    """The person summary as the two batch rollups give it."""
+    t = SourceTables(spark, source)
+    web = activity.web_rollup(t.web_events, dt.date(2026, 3, 31)).drop("company_domain")
+    usage = activity.usage_rollup(t.usage_events, dt.date(2026, 3, 31))
+    both = web.join(usage, "user_email", "full").fillna(
+        0, ["page_views_30d", "product_pages_viewed", "demo_page_visits", "api_calls_30d", "data_volume_gb"])
+    return both
+
+
+def test_person_summary_equals_the_batch_rollups(spark, odd_dir, tmp_path):
+    got = streams.stream_person_summary(spark, odd_dir)
+    want = summaries(spark, odd_dir)
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_sessions_go_on_over_midnight_batches_and_restarts(spark, tmp_path):
+    # Made-up events: Ann's first session has views on two days that arrive in three runs.
+    feeds = {name: str(tmp_path / name) for name in ("web_events", "usage_events")}
+
+    def run():
+        web, usage = (spark.readStream.schema(SCHEMAS[n]).parquet(f) for n, f in feeds.items())
+        out = jobs.stream_person_summary(web, usage, dt.date(2026, 3, 31), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        return {r.user_email: (r.page_views_30d, r.avg_session_minutes, r.api_calls_30d, r.last_visit_date, r.active_users)
+                for r in out.collect()}
+
+    def login(eid, email, company):
+        row = {"event_id": eid, "ts": T0.replace(month=3, day=5), "received_at": T0, "user_email": email, "event_type": "api_call",
+               "api_calls": 5, "account_id_external": company}
+        return tuple(row.get(f.name) for f in SCHEMAS["usage_events"].fields)
+
+    drop_file(spark, feeds["web_events"], [page_view(1, 20, 23), page_view(1, 20, 23)], "web_events")
+    drop_file(spark, feeds["usage_events"], [login(1, "bob@acme.example", "EXT-1")], "usage_events")
+    assert run() == {"ann@acme.example": (1, 0.5, 0, dt.date(2026, 3, 20), None), "bob@acme.example": (0, None, 5, None, 1)}
+    drop_file(spark, feeds["web_events"], [page_view(2, 21, 0), page_view(1, 20, 23)], "web_events")
+    drop_file(spark, feeds["usage_events"], [login(2, "Ann@acme.example ", "EXT-1")], "usage_events")
+    day = dt.date(2026, 3, 21)
+    assert run() == {"ann@acme.example": (2, 1.0, 5, day, 2), "bob@acme.example": (0, None, 5, None, 2)}
+    # A view from long ago still arrives, and one outside the thirty days changes nothing.
+    early = list(page_view(4, 1, 0))
+    early[1] = dt.datetime(2026, 1, 5)
+    drop_file(spark, feeds["web_events"], [page_view(3, 20, 1), tuple(early)], "web_events")
+    assert run()["ann@acme.example"] == (3, 1.5, 5, day, 2)
+    assert run()["ann@acme.example"] == (3, 1.5, 5, day, 2)
