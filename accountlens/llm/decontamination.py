@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.llm.texts import U64, blocks, mix, words
+from accountlens.llm.texts import U64, Block, Hasher, Words, blocks, mix, words
 
 #: Word positions that count (1) or are ignored (0).
 #: Any eight words or more of which four fifths agree hold one of these, wherever the others lie.
@@ -29,6 +29,8 @@ MIN_SHARE = 0.5
 IDENTITY = 0.8
 #: So many words count however long the item is: a part of a long passage gives it away too.
 ENOUGH_WORDS = 13
+#: Fewer words count only if they are the whole of an item.
+LEAST_WORDS = 8
 #: Items with fewer words are left out: they'd match by chance.
 MIN_WORDS = 5
 #: Benchmark items sent to the tasks at once.
@@ -37,6 +39,22 @@ ITEMS_PER_PASS = 50_000
 _TABLE = 1 << 22
 
 
+def units(block: Block) -> Words:
+    """The words of a block, where each character of a script without spaces (kana, Chinese characters) is one."""
+    hasher = Hasher(block.data, lower=True)
+    w = words(block, hasher)
+    # In UTF-8 these characters have three bytes, of which the first is one of seven.
+    wide = np.flatnonzero((block.data >= 0xE3) & (block.data <= 0xE9))
+    if not len(wide):
+        return w
+    inside = np.setdiff1d(wide + 3, w.ends)
+    starts = np.union1d(np.union1d(w.starts, wide), inside)
+    own_end = w.ends[np.searchsorted(w.starts, starts, "right") - 1]
+    ends = np.minimum(np.append(starts[1:], len(block.data)), own_end)
+    first = np.minimum(np.append(np.searchsorted(starts, block.starts), len(starts)), len(starts))
+    return Words(starts, ends, hasher(starts, ends), first)
+
+
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """Hashes of the words under a mask, for each start at which it fits."""
     n = len(hashes) - len(mask) + 1
@@ -61,7 +79,7 @@ class SeedIndex:
         self.ids, self.words, self.masks = [], [], set()
         found = []
         for item, text in items:
-            h = next((words(b).hashes for b in blocks(pa.array([text], pa.string()))), np.zeros(0, U64))
+            h = next((units(b).hashes for b in blocks(pa.array([text], pa.string()))), np.zeros(0, U64))
             if len(h) < min_words:
                 continue
             fitting = [m for m in masks if len(m) <= len(h)] or ["1" * len(h)]
@@ -114,7 +132,7 @@ def matches(index: SeedIndex, hashes: np.ndarray, first: np.ndarray, min_share:
     # A hit may begin before its text does, so the text is that of the item's first word inside.
     for item, start in np.unique(np.stack([items, starts], axis=1), axis=0):
         own = index.words[item]
-        needed = min(min_share * len(own), enough_words)
+        needed = min(max(min_share * len(own), LEAST_WORDS), len(own), enough_words)
         lo, hi = max(0, start), min(len(hashes), start + len(own))
         for text in range(np.searchsorted(first, lo, "right") - 1, np.searchsorted(first, hi, "left")):
             a, b = max(lo, first[text]), min(hi, first[text + 1])
@@ -144,7 +162,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Columns: ``id_col``, ``item_id``, ``first_word``, ``n_words`` and
     ``n_agree`` of the longest match. A text matches an item where at least
-    ``min_share`` of the item's words, or ``enough_words`` of a longer item, lie
+    ``min_share`` of the item's words and eight at least (all, if it has fewer), or ``enough_words`` of a longer item, lie
     on a stretch with ``identity`` of the words equal, in any case of A-Z, and
     five equal ones lie as in one of the ``masks``. Null and empty texts match
     nothing; items that are null or have fewer than ``min_words`` words are left
@@ -158,7 +176,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
         for batch in batches:
             ids = batch.column(0)
             for b in blocks(batch.column(1)):
-                w = words(b)
+                w = units(b)
                 rows = matches(index, w.hashes, w.first, min_share, identity, enough_words)
                 if rows:
                     text, *rest = (np.array(x, np.int64) for x in zip(*rows))
@@ -180,7 +198,7 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, text_col: str =
         for batch in batches:
             keep = np.ones(batch.num_rows, bool)
             for b in blocks(batch.column(text_col)):
-                w = words(b)
+                w = units(b)
                 for text, *_ in matches(index, w.hashes, w.first, min_share, identity, enough_words):
                     keep[b.first + text] = False
             yield batch.filter(pa.array(keep))

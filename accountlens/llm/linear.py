@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm.texts import U64, Block, Hasher, binary_column, blocks, mix, words
+from accountlens.session import written
 
 #: Most labelled rows that a fit looks at.
 MAX_LABELLED = 12_000
@@ -88,9 +89,9 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def sample(documents: DataFrame, labelled: DataFrame, id_col: str, text_col: str, label_col: str,
-           most: int = MAX_LABELLED) -> tuple[list[np.ndarray], list]:
-    """Features and labels of at most ``most`` labelled texts, taken in a repeatable hash order."""
+def labelled_features(documents: DataFrame, labelled: DataFrame, id_col: str, text_col: str, label_col: str,
+                      most: int = MAX_LABELLED) -> DataFrame:
+    """``label`` and features (``found``) of at most ``most`` labelled texts, taken in a repeatable hash order."""
     chosen = (labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna().distinct()
               .orderBy(F.xxhash64("id"), "id", "label").limit(most))
     # At most ``most`` short rows, so every task can hold them.
@@ -107,52 +108,70 @@ def sample(documents: DataFrame, labelled: DataFrame, id_col: str, text_col: str
                                                  names=["label", "found"])
 
     kind = chosen.schema["label"].dataType.simpleString()
-    rows = texts.select("label", "text").mapInArrow(run, f"label {kind}, found binary").collect()
-    rows.sort(key=lambda r: (bytes(r["found"]), str(r["label"])))  # the same fit whatever the order of tasks
-    return [np.frombuffer(r["found"], np.int32) for r in rows], [r["label"] for r in rows]
+    return written(texts.select("label", "text").mapInArrow(run, f"label {kind}, found binary"), "labelled_features")
 
 
-def fit(found: list[np.ndarray], labels: list, rounds: int = 120, ridge: float = 1e-3) -> Model:
-    """Multinomial logistic regression on the most telling features."""
-    classes = sorted(set(labels))
+def best_features(rows: DataFrame, sizes: dict) -> np.ndarray:
+    """The features that say most about the class, in rising order; ``sizes`` has the texts of each class."""
+    def run(batches):
+        for batch in batches:
+            labels = batch.column("label").to_pylist()
+            for label in set(labels):
+                own = [np.frombuffer(f.as_py(), np.int32) for f, x in zip(batch.column("found"), labels) if x == label]
+                ids, n = np.unique(np.concatenate(own), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(ids), batch.column("label").type), pa.array(ids),
+                                                  pa.array(n)], names=["label", "feature", "n"])
+
+    kind = rows.schema["label"].dataType.simpleString()
+    counts = rows.mapInArrow(run, f"label {kind}, feature int, n long").groupBy("feature", "label").agg(F.sum("n").alias("n"))
+    total = sum(sizes.values())
+    share = F.create_map(*[x for label, n in sizes.items() for x in (F.lit(label), F.lit(n / total))])[F.col("label")]
+    # G-test of a feature's counts against the classes' shares.
+    gain = F.sum(F.col("n") * F.log(F.col("n") / share)) - F.sum("n") * F.log(F.sum("n"))
+    # Most features are in one or two texts only, which says nothing about a class.
+    best = (counts.groupBy("feature").agg(F.round(gain, 6).alias("gain"), F.sum("n").alias("n")).where(F.col("n") >= _FEWEST)
+            .orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES).select("feature").collect())
+    return np.sort(np.array([r["feature"] for r in best], np.int64))
+
+
+#: Passes over the labelled texts, and how far weights are drawn to zero.
+_ROUNDS, _RIDGE = 120, 1e-3
+
+
+def fit(documents: DataFrame, labelled: DataFrame, id_col: str, text_col: str, label_col: str,
+        most: int = MAX_LABELLED) -> Model:
+    """Multinomial logistic regression on the most telling features of at most ``most`` labelled texts.
+
+    Features are counted and chosen in Spark. Only the chosen ones come to the driver, two bytes
+    each, so what it holds doesn't depend on how long the texts are.
+    """
+    rows = labelled_features(documents, labelled, id_col, text_col, label_col, most)
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    classes = sorted(sizes)
     if not classes:
         return Model([], np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0))
-    y = np.array([classes.index(x) for x in labels])
-    n, c = len(y), len(classes)
-    share = np.bincount(y, minlength=c) / n
-    bias = np.log(share)
+    c, n = len(classes), sum(sizes.values())
+    bias = np.log(np.array([sizes[k] for k in classes]) / n)
     if c == 1:
         return Model(classes, np.zeros(0, np.int64), np.zeros((0, 1)), bias)
-    # The sample holds millions of features, so nothing here has more than four bytes for each.
-    flat = np.concatenate(found)
-    sizes = [len(x) for x in found]
-    # Most are in one or two texts only, which says nothing about a class.
-    ids, times = np.unique(flat, return_counts=True)
-    ids = ids[times >= _FEWEST]
-    common = np.zeros(2 * _BUCKETS + _STYLES * _BINS, bool)
-    common[ids] = True
-    kind = np.repeat(y.astype(np.int16), sizes)
-    counts = np.zeros((len(ids), c), np.int64)
-    for k in range(c):
-        own = flat[kind == k]
-        held, times = np.unique(own[common[own]], return_counts=True)
-        counts[np.searchsorted(ids, held), k] = times
-    del kind, times, common
-    total = counts.sum(axis=1)
-    # How much a feature says about the class: G-test of its counts against the classes' shares.
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nansum(np.where(counts > 0, counts * np.log(counts / (total[:, None] * share)), 0), axis=1)
-    best = np.sort(np.argsort(-gain, kind="stable")[:MAX_FEATURES])
-    kept = ids[best].astype(np.int64)
-    known = np.zeros(2 * _BUCKETS + _STYLES * _BINS, bool)
-    known[kept] = True
-    keep = known[flat]
-    x = np.zeros((n, len(best)), bool)
-    x[np.repeat(np.arange(n, dtype=np.int32), sizes)[keep], np.searchsorted(kept, flat[keep])] = True
-    weights, target = np.zeros((len(best), c), np.float32), np.eye(c, dtype=np.float32)[y]
+    kept = best_features(rows, sizes)
+
+    def choose(batches):
+        for batch in batches:
+            own = [np.frombuffer(f.as_py(), np.int32) for f in batch.column("found")]
+            at = [np.flatnonzero(np.isin(kept, f, assume_unique=True)).astype(np.int16) for f in own]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), binary_column(at)], names=["label", "found"])
+
+    found = rows.mapInArrow(choose, rows.schema).collect()
+    found.sort(key=lambda r: (bytes(r["found"]), str(r["label"])))  # the same fit whatever the order of tasks
+    y = np.array([classes.index(r["label"]) for r in found])
+    x = np.zeros((n, len(kept)), bool)
+    for k, r in enumerate(found):
+        x[k, np.frombuffer(r["found"], np.int16)] = True
+    weights, target = np.zeros((len(kept), c), np.float32), np.eye(c, dtype=np.float32)[y]
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    for t in range(1, rounds + 1):
-        slope, change = ridge * weights, np.zeros(c)
+    for t in range(1, _ROUNDS + 1):
+        slope, change = _RIDGE * weights, np.zeros(c)
         for at in range(0, n, _FIT_ROWS):
             part = x[at:at + _FIT_ROWS].astype(np.float32)
             error = softmax(part @ weights + bias.astype(np.float32)) - target[at:at + _FIT_ROWS]

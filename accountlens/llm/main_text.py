@@ -29,6 +29,9 @@ from accountlens.llm.texts import U64, blocks, words
 SAMPLE_PAGES = 150
 DRESSED_PAGES = 450
 
+#: Blocks of text, or different paths to them, that are looked at together, unless one page has more.
+BLOCKS_AT_ONCE = 20_000
+
 PATH, WORDS, SHAPE = 160, 16, 4
 HIDDEN = 12
 
@@ -42,11 +45,13 @@ _INLINE |= _FORMULA | {"math"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
 
+#: Attributes of a tag; a quote opens a value only right behind the equals sign, elsewhere it is a character like others.
+_ATTRIBUTES = r"""(?:[^=>]|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 #: A comment, an element whose content is no text, or a tag. An unclosed one reaches to the end; ``<svg/>`` is whole.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^"'>]|"[^"]*"|'[^']*')*+(?<=/)>|"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])""" + _ATTRIBUTES + r"""(?<=/)>|"""
     r"""<(script|style|noscript|template|iframe|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"""
-    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
+    r"""<(/?)([a-zA-Z][^\s/>]*)(""" + _ATTRIBUTES + ")>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -66,7 +71,8 @@ class Parser:
     def __init__(self):
         self.paths: dict[tuple[int, tuple[str, ...]], int] = {}
         self.vectors: list[np.ndarray] = [np.zeros(PATH, np.float32)]
-        self.names: list[tuple[str, ...]] = [()]
+        #: Whether a path leads into an article, and whether into a part that never belongs to one.
+        self.article, self.unwanted = [False], [False]
         self.elements: dict[tuple[str, str], tuple[str, ...]] = {}
 
     def element(self, tag: str, attributes: str) -> tuple[str, ...]:
@@ -88,7 +94,8 @@ class Parser:
                 vector[zlib.crc32(name.encode()) % PATH] = 1
             self.paths[key] = len(self.vectors)
             self.vectors.append(vector)
-            self.names.append((*self.names[parent], *element))
+            self.article.append(self.article[parent] or "article" in element or "main" in element)
+            self.unwanted.append(self.unwanted[parent] or not UNWANTED.isdisjoint(element))
         return self.paths[key]
 
     def parse(self, source: str) -> Page:
@@ -180,8 +187,11 @@ class Labeller:
                         (("x", (width, 4 * HIDDEN)), ("h", (HIDDEN, 4 * HIDDEN)))} | {
                             "out": make(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
 
-    def _run(self, x: np.ndarray, mask: np.ndarray, d: str):
-        """States of one direction over (steps, pages, features); steps past a page's end carry the state on."""
+    def _run(self, x: np.ndarray, mask: np.ndarray, d: str, learn: bool = False):
+        """States of one direction over (steps, pages, features); steps past a page's end carry the state on.
+
+        With ``learn`` what backpropagation needs of every step is kept, too.
+        """
         steps, n, _ = x.shape
         gates, wh = x @ self.weights["x" + d], self.weights["h" + d]
         h, c, kept = np.zeros((n, HIDDEN), np.float32), np.zeros((n, HIDDEN), np.float32), []
@@ -193,7 +203,8 @@ class Labeller:
             new = f * c + i * g
             tanh = np.tanh(new)
             m = mask[t][:, None]
-            kept.append((t, h, c, i, f, o, g, tanh, m))
+            if learn:
+                kept.append((t, h, c, i, f, o, g, tanh, m))
             c, h = np.where(m, new, c), np.where(m, o * tanh, h)
             hidden[t] = h
         return hidden, kept
@@ -204,7 +215,7 @@ class Labeller:
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean cross-entropy, by backpropagation through both directions."""
-        runs = {d: self._run(x, mask, d) for d in "fb"}
+        runs = {d: self._run(x, mask, d, learn=True) for d in "fb"}
         both = np.concatenate([runs[d][0] for d in "fb"], axis=2)
         error = (_sigmoid(both @ self.weights["out"] + self.weights["bias"]) - y) * mask / mask.sum()
         slopes = {"out": np.tensordot(error, both, 2), "bias": error.sum(keepdims=True).reshape(1)}
@@ -269,7 +280,9 @@ ARTICLE = (
     "div entry", "div story body", "div article text", "div main", "div main content", "section", "div text", "div page",
 )
 _LINES = ("p", "p", "p", "p", "h1", "h2", "h3", "li", "blockquote", "div", "pre", "td")
-_NOT_ARTICLE = frozenset("nav header footer aside form title head button select figcaption".split())
+#: Tags and names of parts that never belong to an article.
+UNWANTED = frozenset("nav header footer aside form title head button select figcaption".split()) | (
+    {"." + w for kind in BOILERPLATE for w in kind.split()[1:]} - {".posts", ".site", ".title", ".list"})
 
 
 def dressed(parser: Parser, texts: list[str], random: np.random.Generator) -> tuple[Page, np.ndarray]:
@@ -308,22 +321,25 @@ def dressed(parser: Parser, texts: list[str], random: np.random.Generator) -> tu
 
 def marked(parser: Parser, page: Page) -> np.ndarray | None:
     """Which blocks are the article by the page's own markup; None if it doesn't say."""
-    names = [parser.names[p] for p in page.paths]
-    unwanted = {"." + w for kind in BOILERPLATE for w in kind.split()[1:]} - {".posts", ".site", ".title", ".list"}
-    inside = [("article" in n or "main" in n) and not _NOT_ARTICLE & set(n) and not unwanted & set(n) for n in names]
+    inside = [parser.article[p] and not parser.unwanted[p] for p in page.paths]
     return np.array(inside, np.float32) if any(inside) else None
 
 
 def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = SAMPLE_PAGES,
-        layouts: int = DRESSED_PAGES) -> Labeller:
-    """Train on at most ``most`` pages, taken in a repeatable hash order, and ``layouts`` invented layouts."""
+        layouts: int = DRESSED_PAGES, most_chars: int = 200_000, most_blocks: int = 200) -> Labeller:
+    """Train on at most ``most`` pages, taken in a repeatable hash order, and ``layouts`` invented layouts.
+
+    Of a page to learn from, ``most_chars`` characters and ``most_blocks`` blocks are read at most; this
+    bounds what the driver holds. Pages are extracted whole whatever their length.
+    """
     known = pages.where(F.col(html_col).isNotNull()).select(
         F.xxhash64(id_col, html_col).alias("key"), F.col(html_col).alias("html"))
     # The keys are chosen alone, so that no other page travels to the driver.
     keys = known.select("key").distinct().orderBy("key").limit(most)
-    chosen = known.join(F.broadcast(keys), "key").dropDuplicates(["key"]).orderBy("key").collect()
+    chosen = (known.join(F.broadcast(keys), "key").dropDuplicates(["key"])
+              .select("key", F.substring("html", 1, most_chars).alias("html")).orderBy("key").collect())
     parser, random, sequences = Parser(), np.random.default_rng(5), []
-    read = [parser.parse(r["html"][:200_000]) for r in chosen]  # a page to learn from needn't be whole
+    read = [parser.parse(r["html"]) for r in chosen]
     texts = [t for p in read for t in p.texts] or ["Text."]
     for page in read:
         labels = marked(parser, page)
@@ -332,7 +348,23 @@ def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most:
     sequences += [dressed(parser, texts, random) for _ in range(layouts)]
     rows = describe(parser, [p for p, _ in sequences])
     ends = np.cumsum([len(p.texts) for p, _ in sequences])
-    return Labeller().fit([(x[:200], y[:200]) for x, (_, y) in zip(np.split(rows, ends[:-1]), sequences)])
+    return Labeller().fit([(x[:most_blocks], y[:most_blocks]) for x, (_, y) in zip(np.split(rows, ends[:-1]), sequences)])
+
+
+def articles(model: Labeller, parser: Parser, read: list[Page]) -> list[str]:
+    """The text of each page's article, pages of like length labelled side by side."""
+    rows = describe(parser, read)
+    starts = np.concatenate([[0], np.cumsum([len(p.texts) for p in read])]).astype(np.int64)
+    out = [""] * len(read)
+    order = sorted((k for k in range(len(read)) if read[k].texts), key=lambda k: -len(read[k].texts))
+    while order:
+        # The longest is first, so no more blocks than these are padded.
+        side = max(1, min(32, BLOCKS_AT_ONCE // len(read[order[0]].texts)))
+        part, order = order[:side], order[side:]
+        score = model.scores(*padded([rows[starts[k]:starts[k + 1]] for k in part]))
+        for j, k in enumerate(part):
+            out[k] = "\n".join(t for t, s in zip(read[k].texts, score[:, j]) if s >= 0.5)
+    return out
 
 
 def extract(pages: DataFrame, model: Labeller, html_col: str = "html") -> DataFrame:
@@ -341,30 +373,30 @@ def extract(pages: DataFrame, model: Labeller, html_col: str = "html") -> DataFr
     Blocks of the article stand in page order, one per line, with character
     references decoded and white space inside a block made one space. A page
     that is null, empty or has no article has an empty text. Columns with one
-    of the new names are replaced.
+    of the new names, in upper or lower case, are replaced. A page is held in memory as a whole, with about
+    a kilobyte for each of its blocks and open elements.
     """
-    kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
+    kept = [c for c in pages.columns if c.lower() not in (html_col.lower(), "text", "n_chars")]
+
+    def texts(sources):
+        """The article of each page, for about :data:`BLOCKS_AT_ONCE` blocks at a time."""
+        parser, read, waiting = Parser(), [], 0
+        for source in sources:
+            read.append(parser.parse(source.as_py() or ""))
+            waiting += len(read[-1].texts)
+            if waiting >= BLOCKS_AT_ONCE or len(read) == 256:
+                yield from articles(model, parser, read)
+                read, waiting = [], 0
+                if len(parser.vectors) > BLOCKS_AT_ONCE:
+                    parser = Parser()
+        yield from articles(model, parser, read)
 
     def run(batches):
         for batch in batches:
-            column, parser = batch.column(html_col), Parser()
-            for at in range(0, batch.num_rows, 256):
-                read = [parser.parse(s.as_py() or "") for s in column[at:at + 256]]
-                rows = describe(parser, read)
-                starts = np.concatenate([[0], np.cumsum([len(p.texts) for p in read])])
-                out = [""] * len(read)
-                order = sorted((k for k in range(len(read)) if read[k].texts), key=lambda k: len(read[k].texts))
-                for lo in range(0, len(order), 32):
-                    part = order[lo:lo + 32]
-                    score = model.scores(*padded([rows[starts[k]:starts[k + 1]] for k in part]))
-                    for j, k in enumerate(part):
-                        out[k] = "\n".join(t for t, s in zip(read[k].texts, score[:, j]) if s >= 0.5)
-                if len(parser.vectors) > 50_000:
-                    parser = Parser()
-                some = batch.slice(at, 256)
-                yield pa.RecordBatch.from_arrays(
-                    [*(some.column(c) for c in kept), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())],
-                    names=[*kept, "text", "n_chars"])
+            out = list(texts(batch.column(html_col)))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())],
+                names=[*kept, "text", "n_chars"])
 
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name in kept]
     return pages.select(*kept, html_col).mapInArrow(run, ", ".join([*schema, "text string", "n_chars long"]))

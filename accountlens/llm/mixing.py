@@ -95,7 +95,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, max_steps: int = MAX_STEP
 def _plan(texts: DataFrame, documents: DataFrame, labelled: DataFrame, weights: dict[str, float],
           total_tokens: float | None, id_col: str, text_col: str, domain_col: str, max_labelled: int):
     """The classifier, the memberships of ``texts`` as a written table, and the gradient steps."""
-    model = linear.fit(*linear.sample(documents, labelled, id_col, text_col, domain_col, max_labelled))
+    model = linear.fit(documents, labelled, id_col, text_col, domain_col, max_labelled)
     spark, width = documents.sparkSession, len(model.classes)
     folder = f"{work_dir(spark, 'mixing')}/members"
     with_membership(texts, model, text_col).drop(text_col).write.parquet(folder)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm import linear
-from accountlens.llm.texts import blocks
-from accountlens.session import work_dir
+from accountlens.llm.texts import blocks, free_names
+from accountlens.session import written
 
 #: A document is kept from this probability on.
 THRESHOLD = 0.5
@@ -49,7 +49,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
     """Tell good texts from junk and toxic ones; ``labels`` has ``quality`` and ``toxic`` as 0 or 1."""
     kind = (F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk")
             .when(F.col("quality").isNotNull() & F.col("toxic").isNotNull(), "good"))
-    return linear.fit(*linear.sample(documents, labels.withColumn("_kind", kind), id_col, text_col, "_kind", most))
+    return linear.fit(documents, labels.select(id_col, kind.alias("kind")), id_col, text_col, "kind", most)
 
 
 def site_posteriors(scored: DataFrame, levels: list[str], score: str) -> DataFrame:
@@ -84,26 +84,25 @@ def judge(documents: DataFrame, labels: DataFrame, levels: tuple[str, ...] = ("s
     The classifier is fitted on at most ``max_labelled`` labelled rows; all
     documents count for the sites. A null or empty text has quality 0 and
     isn't kept. Null sites form a site of their own. Without any labelled
-    document every text has quality 0.5. Columns of ``documents`` with one of
+    document every text has quality 0.5. Repeated rows count each. Columns of ``documents`` with one of
     the new names are replaced.
     """
     new = ("text_quality", "site_quality", "quality", "keep")
     documents = documents.drop(*(c for c in new if c not in (id_col, text_col, *levels)))
     model = fit_classifier(documents, labels, id_col, text_col, max_labelled)
     needed = with_evidence(documents.select(*levels, text_col), model, text_col, "text_quality")
-    folder = f"{work_dir(documents.sparkSession, 'quality')}/sites"
-    names = [f"_level{i}" for i in range(len(levels))]
-    site_posteriors(needed.select(*levels, "text_quality"), list(levels), "text_quality").toDF(
-        *names, "site_quality", "all_quality").write.parquet(folder)
-    sites = documents.sparkSession.read.parquet(folder)
+    # The columns of ``documents`` may have any name, so those of the sites have ones that are free.
+    *names, site, every = free_names(documents.columns, *(f"level{i}" for i in range(len(levels))), "site", "every")
+    sites = site_posteriors(needed.select(*levels, "text_quality"), list(levels), "text_quality").toDF(
+        *names, site, every)
 
     scored = with_evidence(documents, model, text_col, "text_quality")
     same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(levels, names)]
-    joined = scored.join(sites, same, "left")
+    joined = scored.join(written(sites, "quality"), same, "left")
     odds = lambda p: F.log(F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6)) /
                            (1 - F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))))
-    total = odds(F.col("text_quality")) + site_weight * (odds(F.col("site_quality")) - odds(F.col("all_quality")))
+    total = odds(F.col("text_quality")) + site_weight * (odds(F.col(site)) - odds(F.col(every)))
     blank = ~F.coalesce(F.col(text_col).rlike(r"\S"), F.lit(False))
     quality = F.when(blank, 0.0).otherwise(1 / (1 + F.exp(-total)))
-    return joined.select(*(scored[c] for c in documents.columns), "text_quality", "site_quality",
+    return joined.select(*(scored[c] for c in documents.columns), "text_quality", F.col(site).alias("site_quality"),
                          quality.alias("quality"), (quality >= threshold).alias("keep"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.llm.texts import U64, Hasher, blocks, list_column, mix
+from accountlens.llm.texts import U64, Hasher, blocks, free_names, list_column, mix
 from accountlens.session import work_dir
 
 #: Bytes of a string that counts as repeated, and of an anchor.
@@ -205,14 +205,16 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     new = ("kept", "n_bytes", "n_removed", "n_spans")
     documents = documents.drop(*(c for c in new if c not in (id_col, text_col)))
-    spans = repeated_spans(documents, id_col, text_col, width, anchor, most_pieces).toDF("_id", "_hash", "_spans")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    joined = documents.join(spans, same, "left").select(*(documents[c] for c in documents.columns), "_spans")
+    spans = repeated_spans(documents, id_col, text_col, width, anchor, most_pieces)
+    own_id, own_hash, own_spans = free_names(documents.columns, "own_id", "own_hash", "own_spans")
+    spans = spans.toDF(own_id, own_hash, own_spans)
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(text_col) == F.col(own_hash))
+    joined = documents.join(spans, same, "left").select(*(documents[c] for c in documents.columns), own_spans)
 
     def run(batches):
         for batch in batches:
             kept, counts = [b""] * batch.num_rows, np.zeros((3, batch.num_rows), np.int64)
-            spans = batch.column("_spans")
+            spans = batch.column(own_spans)
             for b in blocks(batch.column(text_col)):
                 for i in range(len(b)):
                     text, own = b.text(i), spans[b.first + i]
@@ -230,7 +232,7 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
                         left.append(text[at:])
                     kept[b.first + i] = b"".join(left) if n else text
                     counts[:, b.first + i] = len(text), removed, n
-            names = [x for x in batch.schema.names if x != "_spans"]
+            names = [x for x in batch.schema.names if x != own_spans]
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in names), pa.array(kept, pa.binary()),
                                               *map(pa.array, counts)], names=[*names, *new])
 

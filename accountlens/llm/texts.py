@@ -185,6 +185,16 @@ def distinct_per_text(values: np.ndarray, first: np.ndarray) -> list[np.ndarray]
     return out
 
 
+def free_names(taken: list[str], *names: str) -> list[str]:
+    """``names``, each with underscores behind it until no column of ``taken`` is called so in any case of letters."""
+    taken, free = {t.lower() for t in taken}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def binary_column(arrays: list[np.ndarray]) -> pa.Array:
     """Numpy arrays as a binary column."""
     return pa.array([a.tobytes() for a in arrays], pa.binary())

@@ -231,6 +231,42 @@ def test_text_around_drawings_formulas_and_custom_elements(inside, texts):
     assert page.texts == [*texts, "Last."]
 
 
+@pytest.mark.parametrize("source, texts", [
+    ("<p data-x=it's>Don't stop</p>", ["Don't stop"]), ('<p title=5">One.', ["One."]),
+    ("""<p title="a>b" id = 'c>d'>One.</p>""", ["One."]), ('<p title="never closed>One.', ["One."])])
+def test_quotes_in_tags_and_texts(source, texts):
+    assert main_text.Parser().parse(source).texts == texts
+
+
+def test_pages_of_very_many_blocks_and_open_elements():
+    parser, model = main_text.Parser(), main_text.Labeller()
+    pages = [parser.parse("<td>cell" * 60_000), parser.parse("<div>x" * 20_000), parser.parse("<p>One.")]
+    assert [len(p.texts) for p in pages] == [60_000, 20_000, 1]
+    alone = [main_text.articles(model, parser, [p])[0] for p in pages]
+    assert main_text.articles(model, parser, pages) == alone
+
+
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    docs = [(1, "What is the capital of France"), (2, "so what is the capital of the largest country in africa then"),
+            (3, "他说今天的天气非常好我们一起去公园散步吧然后回家"), (4, "今天我们不去公园"), (5, "name the longest river here please")]
+    bench = [(1, "what is the capital of the largest country in africa"), (2, "今天的天气非常好我们一起去公园散步吧"),
+             (3, "Name the longest river here")]
+    got = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                        spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(2, 1), (3, 2), (5, 3)}
+
+
+def test_columns_may_have_any_name(spark):
+    extra = {"all_quality": 1, "site": 2, "EVERY": 3, "level0": 4, "own_spans": 5, "_spans": 6, "Own_Id": 7}
+    rows = [(k, prose(k, 30), "xx", "s", *extra.values()) for k in range(8)]
+    frame = spark.createDataFrame(rows, f"{DOCUMENT}, " + ", ".join(f"`{c}` int" for c in extra))
+    labels = spark.createDataFrame([(k, k % 2, 0) for k in range(8)], "doc_id long, quality int, toxic int")
+    for result in (quality.judge(frame, labels), repeats.without_repeats(frame)):
+        assert [tuple(r) for r in result.select(*extra).distinct().collect()] == [tuple(extra.values())]
+    pages = spark.createDataFrame([(1, "<p>One.", "old")], "page_id long, html string, Text string")
+    assert main_text.extract(pages, main_text.Labeller()).columns == ["page_id", "text", "n_chars"]
+
+
 def test_long_texts_score_as_the_mean_of_their_pieces():
     a, b = (prose(k, 9000)[:language.PIECE_BYTES] for k in (50, 51))
     block = lambda *texts: next(language.blocks(language.pa.array(texts)))
