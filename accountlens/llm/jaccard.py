@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.texts import U64, blocks, distinct_per_text, list_column, mix, shingles, words
 from accountlens.operators.graph import components, stars
-from accountlens.session import work_dir
+from accountlens.session import remove_folder, work_dir
 
 #: Most shingles of all documents that are joined in one task.
 REGION_SHINGLES = 2_000_000
@@ -234,6 +234,8 @@ def similar_groups(documents: DataFrame, size: int = 3, percent: int = 90, id_co
     least = sets.groupBy("key").agg(F.min("id").alias("least"), F.min(F.struct("id", "text_hash")).alias("one"),
                                     F.max("n").alias("n"), F.any_value("head").alias("head"))
     regions = keep(_regions(least.select("key", "n", "head"), percent, region_shingles, keep), "regions")
+    for name in ("shared", "used", "placed"):  # the largest tables, which only the regions are made of
+        remove_folder(spark, f"{folder}/{name}")
 
     # One document of each set lends its text to the set's regions.
     lent = (least.select("key", "one.id", "one.text_hash").join(regions, "key")
