@@ -148,7 +148,8 @@ def stream_person_summary(web_events: DataFrame, usage_events: DataFrame, as_of,
     if summary is None:
         summary = activity.person_summary(spark.createDataFrame([], steps.schema), as_of)
     # People move between companies, so these are counted when the summary is read.
-    return activity.count_per_group(summary, ["account_id_external"], "active_users")
+    counted = activity.count_per_group(summary, ["account_id_external"], "active_users")
+    return counted.select(*summary.columns, "active_users")
 
 
 def refresh_insights(changes: DataFrame, inputs: scoring.ScoreInputs, as_of, target: str,
