@@ -194,7 +194,8 @@ def _mean(total: str, count: str) -> Column:
                       F.lit(0.0))
 
 
-def _with_components(df: DataFrame) -> DataFrame:
+def with_components(df: DataFrame) -> DataFrame:
+    """Adds the four unrounded components to an account's sums and counts."""
     views = _mean("page_views", "views_n")
     demos = _mean("demo_visits", "demo_n")
     return df.select(
@@ -240,7 +241,7 @@ def join_stats(inp: ScoreInputs, usage: DataFrame, web: DataFrame, contacts: Dat
                                    "industry", "owner_id")
     joined = reduce(lambda acc, side: acc.join(side, "account_id", "left"),
                     [usage, web, case_stats(inp.cases), deal_stats(inp.deals), contacts], accounts)
-    return _with_components(_fill_zero(joined.withColumn("as_of", F.lit(as_of))))
+    return with_components(_fill_zero(joined.withColumn("as_of", F.lit(as_of))))
 
 
 def account_stats_by_load(inp: ScoreInputs) -> DataFrame:
@@ -265,7 +266,7 @@ def account_stats_by_load(inp: ScoreInputs) -> DataFrame:
     grid = per_account.withColumn("as_of", F.explode(all_dates))
     joined = (grid.join(usage, ["account_id", "as_of"], "left")
               .join(web, ["account_id", "as_of"], "left"))
-    return _with_components(_fill_zero(joined))
+    return with_components(_fill_zero(joined))
 
 
 def health_value(weights=DEFAULT_WEIGHTS, support: str = "support_health") -> Column:

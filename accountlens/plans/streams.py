@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from accountlens import DEFAULT_AS_OF
 from accountlens.operators import activity, scoring
 from accountlens.session import work_dir
 from accountlens.sources.tables import SCHEMAS, SourceTables
-from accountlens.streaming import jobs
+from accountlens.streaming import jobs, scores
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -78,3 +79,21 @@ def refresh_insights(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     snap = jobs.refresh_insights(read_stream(spark, source_dir, "account_updates"), inputs, as_of,
                                  f"{root}/snapshots/as_of={as_of.isoformat()}", f"{root}/checkpoint/{as_of}")
     return snap.select("account_id", "as_of", "health_score", "segment")
+
+
+def stream_health_score(spark: SparkSession, changes_dir: str, as_of=DEFAULT_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Every account's health score at ``as_of``, kept current from the changes of all six tables that it reads.
+
+    ``<changes_dir>/<table>`` holds the changed rows of a table, with ``change_id`` as last column. Run it again
+    with the same ``out_dir`` to go on with the changes that came since.
+    """
+    target, checkpoint = _dirs(spark, "stream_health_score", out_dir)
+
+    def changes(name: str) -> DataFrame:
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField("change_id", T.LongType())])
+        return spark.readStream.schema(schema).parquet(f"{changes_dir}/{name}")
+
+    inputs = scoring.ScoreInputs(*[changes(name) for name in (
+        "crm_accounts", "crm_contacts", "web_analytics", "product_usage", "crm_cases", "crm_opportunities")])
+    return scores.stream_health_score(inputs, as_of, target, checkpoint)

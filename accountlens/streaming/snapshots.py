@@ -64,13 +64,18 @@ class SnapshotTable:
         m = self._manifest()
         return [] if m is None else [r[0] for r in m.where(F.col("version") == version).select("value").collect()]
 
-    def read(self, values: list[str] | None = None) -> DataFrame | None:
-        """The current rows (of the partitions in ``values`` only, when given), or None if there are none."""
+    def read(self, values: list[str] | None = None, before: int | None = None) -> DataFrame | None:
+        """The current rows (of the partitions in ``values`` only, when given), or None if there are none.
+
+        ``before`` reads the rows as they were before that version.
+        """
         m = self._manifest()
         if m is None:
             return None
         if values is not None:
             m = m.where(F.col("value").isin(values))
+        if before is not None:
+            m = m.where(F.col("version") < before)
         # One row per partition: a short list of folder names, not table rows.
         live = m.groupBy("value").agg(F.max_by("folder", "version").alias("folder")).collect()
         if not live:
