@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions import enrichment_domain
+from accountlens.operators.chunks import with_neighbour
 from accountlens.operators.links import latest_per_key
 
 #: Columns of the current account profile.
@@ -50,6 +51,23 @@ def account_profiles(changes: DataFrame) -> DataFrame:
     return live_profiles(upsert_profile(None, changes))
 
 
+def account_history(changes: DataFrame) -> DataFrame:
+    """Every version of each account's profile with the time it was valid.
+
+    A version starts where a value changes, at an account's first change and after a deletion. It ends at the next
+    version or deletion. Of several changes at the same moment the one with the greatest id counts.
+    """
+    values = [c for c in ACCOUNT_PROFILE_COLUMNS if c not in ("account_id", "modstamp", "change_id")]
+    at_once = changes.groupBy("account_id", F.col("modstamp").alias("valid_from")).agg(
+        F.max_by(F.struct("change_id", (F.col("op") == "DELETE").alias("deleted"), F.struct(*values).alias("profile")),
+                 "change_id").alias("c")).select("account_id", "valid_from", "c.*")
+    before = with_neighbour(at_once, "account_id", "valid_from", F.struct("deleted", "profile"), "before")
+    same = F.col("before").isNotNull() & ~F.col("before.deleted") & F.col("profile").eqNullSafe(F.col("before.profile"))
+    turns = before.where(F.col("deleted") | ~same).drop("before")
+    return (with_neighbour(turns, "account_id", "valid_from", F.col("valid_from"), "valid_to", after=True)
+            .where(~F.col("deleted")).select("account_id", "valid_from", "valid_to", "change_id", "profile.*"))
+
+
 def tech_tags(tags: str = "tech_stack_tags"):
     """The tag list split on ',', parts trimmed, empty parts dropped; null stays null."""
     parts = F.transform(F.split(F.col(tags), ","), lambda x: F.trim(x))

@@ -9,18 +9,18 @@ from accountlens.functions import normalize_email
 from accountlens.operators.activity import unique_events
 
 
-def stitch_visitors(events: DataFrame, chunk: str = "hour") -> DataFrame:
+def stitch_visitors(events: DataFrame, chunk: str = "hour", also: tuple[str, ...] = ()) -> DataFrame:
     """Each event with the person it belongs to, and whether that is its own, an earlier or a later one.
 
     An anonymous event takes the last person before it under the same
     ``anonymous_id``, else the first one after it; order is by ``ts``, then ``event_id``.
     The events of an id are looked at in chunks of time (one ``hour``), so one
     that very many visitors share isn't sorted in one task. Across chunks only the first and
-    last person of each are carried, one row per id and chunk.
+    last person of each are carried, one row per id and chunk. ``also`` names further columns to pass on.
     """
     keys = ["anonymous_id", "chunk"]
-    seen = unique_events(events, ["anonymous_id", "ts", "user_email"]).select(
-        "event_id", "anonymous_id", "ts", normalize_email("user_email").alias("person"),
+    seen = unique_events(events, ["anonymous_id", "ts", "user_email", *also]).select(
+        *also, "event_id", "anonymous_id", "ts", normalize_email("user_email").alias("person"),
         F.date_trunc(chunk, "ts").alias("chunk"))
 
     # Both directions look at preceding rows only, so each takes one pass.
@@ -42,4 +42,5 @@ def stitch_visitors(events: DataFrame, chunk: str = "hour") -> DataFrame:
     match = (F.when(F.col("person").isNotNull(), "own").when(before.isNotNull(), "earlier")
              .when(after.isNotNull(), "later").otherwise("none"))
     return near.join(far, keys, "left").select(
-        "event_id", "anonymous_id", "ts", F.coalesce("person", before, after).alias("user_email"), match.alias("match"))
+        "event_id", "anonymous_id", "ts", F.coalesce("person", before, after).alias("user_email"), match.alias("match"),
+        *also)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import activity, profiles, visitors
+from accountlens.operators import activity, impact, profiles, visitors
 from accountlens.sources.tables import SourceTables
 
 
@@ -50,3 +50,21 @@ def firmographic_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stitch_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page view with its person; anonymous ones go to the person seen before or after in the same browser."""
     return visitors.stitch_visitors(SourceTables(spark, source_dir).web_events)
+
+
+def account_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each account's profile with the time it was valid, to report any past date as it was."""
+    return profiles.account_history(SourceTables(spark, source_dir).account_updates)
+
+
+def case_impact(spark: SparkSession, source_dir: str, days: int = 14, first_day="2026-01-01",
+                last_day=DEFAULT_AS_OF) -> DataFrame:
+    """Product usage of the account before and after each support case, to find what may have driven users away."""
+    t = SourceTables(spark, source_dir)
+    return impact.case_impact(t.crm_cases, t.crm_contacts, t.usage_events, days, first_day, last_day)
+
+
+def deal_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The amount of each won deal credited to the types of pages viewed before it, to show what brings revenue."""
+    t = SourceTables(spark, source_dir)
+    return impact.deal_attribution(t.crm_opportunities, t.crm_contacts, t.web_events)

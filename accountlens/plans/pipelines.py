@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import identity, merging, metrics, model, scoring, segments
+from accountlens.operators import erasure, identity, merging, metrics, model, scoring, segments
 from accountlens.plans import actions as action_jobs
 from accountlens.plans.identity import identity_links
-from accountlens.session import work_dir
+from accountlens.session import work_dir, written
 from accountlens.sources.tables import SourceTables, read_table, table_path
 
 
@@ -49,6 +51,34 @@ def merge_accounts(spark: SparkSession, source_dir: str, out_dir: str | None = N
                          "owner_id", "merged", *[F.coalesce(c, F.lit(0)).alias(c) for c in children])
 
 
+def erase_persons(spark: SparkSession, source_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write all tables about people without the persons behind the contacts in ``requests`` (with ``id``).
+
+    A person goes with all their contacts, e-mails and anonymous visits; their cases stay without a contact. The result counts
+    the rows per table: all, removed, and cleared of a contact.
+    """
+    out_dir = out_dir or work_dir(spark, "erase_persons")
+    t = SourceTables(spark, source_dir)
+    parties = written(erasure.parties_of(identity_links(spark, source_dir), requests), "erased_parties")
+    ids = parties.where(F.col("source") == "crm").select(F.col("party_id").alias("id"))
+    emails = written(erasure.emails_of(parties, t.crm_contacts), "erased_emails")
+    kept = {"crm_contacts": t.crm_contacts.join(ids, "id", "left_anti"),
+            "crm_cases": erasure.without_contacts(t.crm_cases, ids),
+            "web_events": erasure.without_visits(t.web_events, emails),
+            **{name: erasure.without_people(t.get(name), emails) for name in ("web_analytics", "product_usage", "usage_events")}}
+    named = t.crm_cases.join(ids.withColumnRenamed("id", "contact_id"), "contact_id", "left_semi")
+    counts = []
+    for name, rows in kept.items():
+        rows.write.parquet(table_path(out_dir, name))
+        left = read_table(spark, out_dir, name)
+        parts = {"total_rows": t.get(name), "left": left, "cleared_rows": named if name == "crm_cases" else named.limit(0)}
+        counts += [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(part).alias("part"), "n")
+                   for part, df in parts.items()]
+    by_table = reduce(DataFrame.unionByName, counts).groupBy("table_name").pivot("part", ["total_rows", "left", "cleared_rows"])
+    return by_table.agg(F.first("n")).select(
+        "table_name", "total_rows", (F.col("total_rows") - F.col("left")).alias("removed_rows"), "cleared_rows")
+
+
 def write_score_snapshot(scores: DataFrame, path: str) -> None:
     """Write score rows partitioned by ``as_of``, replacing only the snapshots being written."""
     (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,7 +9,7 @@ from accountlens import DEFAULT_AS_OF
 from accountlens.operators import activity, scoring
 from accountlens.session import work_dir
 from accountlens.sources.tables import SCHEMAS, SourceTables
-from accountlens.streaming import jobs, scores
+from accountlens.streaming import alerts, jobs, scores
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -97,3 +97,11 @@ def stream_health_score(spark: SparkSession, changes_dir: str, as_of=DEFAULT_AS_
     inputs = scoring.ScoreInputs(*[changes(name) for name in (
         "crm_accounts", "crm_contacts", "web_analytics", "product_usage", "crm_cases", "crm_opportunities")])
     return scores.stream_health_score(inputs, as_of, target, checkpoint)
+
+
+def stream_churn_alerts(spark: SparkSession, source_dir: str, quiet_days: int = 14, out_dir: str | None = None) -> DataFrame:
+    """Alerts for account owners when someone who stopped logging in to the product looks at the pricing page."""
+    target, checkpoint = _dirs(spark, "stream_churn_alerts", out_dir)
+    t = SourceTables(spark, source_dir)
+    return alerts.stream_churn_alerts(read_stream(spark, source_dir, "web_events"), read_stream(spark, source_dir, "usage_events"),
+                                      t.crm_contacts, t.crm_accounts, target, checkpoint, quiet_days)
