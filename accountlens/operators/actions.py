@@ -235,10 +235,11 @@ BRIEFING_TEMPLATE = (
 )
 
 
-def _field_text(c: Column, dtype: str) -> Column:
-    if dtype == "date":
-        return F.date_format(c, "yyyy-MM-dd")
-    return c.cast("string")
+def merge_field(df: DataFrame, name: str, missing: str = "unknown") -> Column:
+    """A column as it stands in a text."""
+    c = F.col(name)
+    text = F.date_format(c, "yyyy-MM-dd") if dict(df.dtypes)[name] == "date" else c.cast("string")
+    return F.coalesce(text, F.lit(missing))
 
 
 def render_template(df: DataFrame, template=BRIEFING_TEMPLATE, missing: str = "unknown",
@@ -248,7 +249,6 @@ def render_template(df: DataFrame, template=BRIEFING_TEMPLATE, missing: str = "u
     The whole text is one ``concat`` of literals and coalesced columns, so it
     runs as generated code with no Python per row.
     """
-    types = dict(df.dtypes)
     pieces: list[Column] = []
     for i, line in enumerate(template):
         if i:
@@ -257,9 +257,32 @@ def render_template(df: DataFrame, template=BRIEFING_TEMPLATE, missing: str = "u
         for m in re.finditer(r"\{(\w+)\}", line):
             if m.start() > pos:
                 pieces.append(F.lit(line[pos:m.start()]))
-            name = m.group(1)
-            pieces.append(F.coalesce(_field_text(F.col(name), types[name]), F.lit(missing)))
+            pieces.append(merge_field(df, m.group(1), missing))
             pos = m.end()
         if pos < len(line):
             pieces.append(F.lit(line[pos:]))
     return df.select(key, F.concat(*pieces).alias("text"))
+
+
+#: The merge fields of the briefing that are figures, in their order there.
+BRIEFING_FIGURES = ("health_score", "employee_count", "page_views", "demo_visits", "adoption", "api_calls", "last_login",
+                    "open_cases", "escalated_cases", "open_deals", "open_amount")
+
+
+def grounding_check(texts: DataFrame, briefing: DataFrame) -> DataFrame:
+    """Each figure that a briefing's text states, the actual one, and whether they are equal.
+
+    ``texts`` has ``account_id`` and ``text``. Names, industries and funding stages may hold anything: the text is read from
+    behind the account's known name and industry, and from its end.
+    """
+    before, after = "\n".join(BRIEFING_TEMPLATE).split("{health_score}")
+    pieces = re.split(r"\{(\w+)\}", "{health_score}" + after)
+    pattern = "".join(re.sub(r"([()])", r"\\\1", piece) if k % 2 == 0 else r"(\S+)" if piece in BRIEFING_FIGURES else "(?s:.*)"
+                      for k, piece in enumerate(pieces))
+    head = render_template(briefing, [before]).withColumnRenamed("text", "head")
+    actual = briefing.select("account_id", *[merge_field(briefing, f).alias(f) for f in BRIEFING_FIGURES])
+    rows = texts.join(head, "account_id").join(actual, "account_id").withColumn(
+        "rest", F.substring("text", F.length("head") + 1, F.length("text")))
+    figures = F.array(*[F.struct(F.lit(f).alias("figure"), F.regexp_extract("rest", rf"^{pattern}\z", k + 1).alias("stated"),
+                                 F.col(f).alias("actual")) for k, f in enumerate(BRIEFING_FIGURES)])
+    return rows.select("account_id", F.inline(figures)).withColumn("grounded", F.col("stated") == F.col("actual"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens import DEFAULT_AS_OF
-from accountlens.operators import actions, forecast, links, scoring, segments
+from accountlens.operators import actions, forecast, links, merging, references, scoring, segments
 from accountlens.operators.rankings import sample_exact as sample_rows
+from accountlens.session import work_dir
 from accountlens.sources.tables import SourceTables
 
 
@@ -93,6 +94,24 @@ def render_briefing(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     return actions.render_template(account_briefing(spark, source_dir, as_of))
 
 
+def grounding_check(spark: SparkSession, source_dir: str, said_on=DEFAULT_AS_OF - dt.timedelta(days=7), as_of=DEFAULT_AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Check every figure in the briefings of ``said_on`` against the data at ``as_of``; the texts are written to ``out_dir``."""
+    path = f"{out_dir or work_dir(spark, 'grounding_check')}/texts"
+    render_briefing(spark, source_dir, said_on).write.parquet(path)
+    return actions.grounding_check(spark.read.parquet(path), account_briefing(spark, source_dir, as_of))
+
+
+def case_study_picks(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For every account the most similar successful customer, whose case study sales should send."""
+    t = SourceTables(spark, source_dir)
+    scores = segments.assign_segment(scoring.health_score(_inputs(spark, source_dir), as_of).select("account_id", "health_score"))
+    won = t.crm_opportunities.where(F.col("stage_name") == "Closed Won")
+    customers = scores.where(F.col("segment") != "At Risk").join(won, "account_id", "left_semi").select("account_id")
+    companies = merging.company_groups(t.crm_accounts).select(F.col("node").alias("account_id"), F.col("label").alias("company"))
+    return references.case_study_picks(t.crm_accounts, customers, links.link_firmographics(t.crm_accounts, t.firmographics), companies)
+
+
 def contacts_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sorted contact ids of each account that has contacts."""
     t = SourceTables(spark, source_dir)
