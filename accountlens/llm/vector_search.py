@@ -6,6 +6,9 @@ search scans the cells, keeps the vectors whose upper bound reaches the kth
 best lower bound, and then reads exact vectors in the order of their bounds:
 first the k most promising of each query, then only those whose bound still
 reaches the kth exact score. What is left out provably can't be in the result.
+A bound that only ties with the kth best counts for the smaller id, so a query whose
+scores are all equal keeps few candidates, too. The first slice of the file is scanned
+before the others and gives each query a bound to start from.
 
 Vectors and queries meet in blocks: a task scores one slice of the file
 against one block of queries, so its memory is bounded whatever the totals.
@@ -75,10 +78,12 @@ def _scan(low: np.ndarray, width: np.ndarray, k: int):
     def run(cells: pa.Table, queries: pa.Table) -> pa.Table:
         if not cells.num_rows or not queries.num_rows:
             return schema.empty_table()
+        cells = cells.sort_by("vec_id")
         ids = cells["vec_id"].to_numpy()
         c = np.frombuffer(b"".join(cells["cells"].to_pylist()), np.uint8).reshape(len(ids), -1)
         least = c * width + low
         query_ids, q = queries["vec_id"].to_numpy(), matrix(queries["v"])
+        reach = queries["reach"].to_numpy()
         out = []
         for at in range(0, len(q), 256):
             part, part_ids = q[at:at + 256], query_ids[at:at + 256]
@@ -92,7 +97,13 @@ def _scan(low: np.ndarray, width: np.ndarray, k: int):
             kth = np.partition(under, len(ids) - n, axis=1)[:, len(ids) - n]
             if len(ids) < k + 1:
                 kth[:] = -np.inf  # fewer than k others may be here
-            i, j = np.nonzero((over >= kth[:, None]) & ~own)
+            # The id of the kth best: ids are in order, so it is the last one needed of those that tie.
+            needed = n - (under > kth[:, None]).sum(axis=1)
+            last = ids[(np.cumsum(under == kth[:, None], axis=1) >= needed[:, None]).argmax(axis=1)]
+            known = reach[at:at + 256]
+            last = np.where(known > kth, np.iinfo(np.int64).max, last)
+            kth = np.maximum(kth, known)[:, None]
+            i, j = np.nonzero(((over > kth) | ((over == kth) & (ids <= last[:, None]))) & ~own)
             out.append((part_ids[i], ids[j], over[i, j], under[i, j]))
         columns = [np.concatenate(x) for x in zip(*out)]
         return pa.Table.from_arrays([pa.array(x) for x in columns], schema=schema)
@@ -139,24 +150,41 @@ def top_k(vectors: DataFrame, queries: DataFrame | None = None, k: int = 10, sca
 
     low, width = grid(rows)
     cells = keep(approximation_file(rows, low, width, slices), "cells")
-    all_blocks, all_slices = F.sequence(F.lit(0), F.lit(query_blocks - 1)), F.sequence(F.lit(0), F.lit(slices - 1))
-    placed = asked.select("vec_id", "v", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int")
-                          .alias("query_block"), F.explode(all_slices).alias("slice"))
-    found = (cells.withColumn("query_block", F.explode(all_blocks)).groupBy("slice", "query_block")
-             .cogroup(placed.groupBy("slice", "query_block"))
-             .applyInArrow(_scan(low, width, k), "query_id long, vec_id long, bound double, floor double"))
-    candidates = keep(found, "candidates")
+    all_blocks = F.sequence(F.lit(0), F.lit(query_blocks - 1))
+    by_floor, by_bound = (Window.partitionBy("query_id").orderBy(F.desc(c), "vec_id") for c in ("floor", "bound"))
+
+    def scan(first: int, last: int, reach: DataFrame | None, name: str) -> DataFrame:
+        """Candidates from the slices ``first`` to ``last``."""
+        start = F.coalesce("reach", F.lit(float("-inf"))) if reach is not None else F.lit(float("-inf"))
+        known = asked if reach is None else asked.join(reach.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        placed = known.select("vec_id", "v", start.alias("reach"),
+                              F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int").alias("query_block"),
+                              F.explode(F.sequence(F.lit(first), F.lit(last))).alias("slice"))
+        part = cells.where(F.col("slice").between(first, last)).withColumn("query_block", F.explode(all_blocks))
+        return keep(part.groupBy("slice", "query_block").cogroup(placed.groupBy("slice", "query_block"))
+                    .applyInArrow(_scan(low, width, k), "query_id long, vec_id long, bound double, floor double"), name)
+
+    def kth_floor(candidates: DataFrame) -> DataFrame:
+        """The kth best lower bound of each query, and whose it is."""
+        return (candidates.withColumn("n", F.row_number().over(by_floor)).where(F.col("n") == k)
+                .select("query_id", F.col("floor").alias("reach"), F.col("vec_id").alias("reach_id")))
+
+    def may_beat(bound: str, vec_id: str):
+        """Whether a candidate's upper bound beats a score, ties going to the smaller id."""
+        return (F.col("bound") > F.col(bound)) | ((F.col("bound") == F.col(bound)) & (F.col("vec_id") <= F.col(vec_id)))
+
+    candidates = scan(0, 0, None, "first_candidates")
+    if slices > 1:
+        candidates = candidates.unionByName(scan(1, slices - 1, kth_floor(candidates).drop("reach_id"), "candidates"))
 
     # The kth best lower bound over all slices, then the k most promising candidates read exactly.
-    by_floor, by_bound = (Window.partitionBy("query_id").orderBy(F.desc(c), "vec_id") for c in ("floor", "bound"))
-    reach = (candidates.withColumn("n", F.row_number().over(by_floor)).where(F.col("n") == k)
-             .select("query_id", F.col("floor").alias("reach")))
-    able = (candidates.join(reach, "query_id", "left")
-            .where(F.col("reach").isNull() | (F.col("bound") >= F.col("reach"))).select("query_id", "vec_id", "bound"))
+    able = (candidates.join(kth_floor(candidates), "query_id", "left")
+            .where(F.col("reach").isNull() | may_beat("reach", "reach_id")).select("query_id", "vec_id", "bound"))
     able = able.withColumn("n", F.row_number().over(by_bound))
     first = keep(_exact(able.where(F.col("n") <= k), rows, asked), "first")
-    kth = first.groupBy("query_id").agg(F.min("score").alias("kth"))
-    rest = _exact(able.where(F.col("n") > k).join(kth, "query_id").where(F.col("bound") >= F.col("kth")), rows, asked)
+    kth = first.groupBy("query_id").agg(F.min(F.struct("score", (-F.col("vec_id")).alias("id"))).alias("kth")).select(
+        "query_id", F.col("kth.score").alias("kth"), (-F.col("kth.id")).alias("kth_id"))
+    rest = _exact(able.where(F.col("n") > k).join(kth, "query_id").where(may_beat("kth", "kth_id")), rows, asked)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.unionByName(rest).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

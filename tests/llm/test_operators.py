@@ -1,6 +1,7 @@
 """The text operators on small invented rows, against plain definitions of their results."""
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -104,6 +105,26 @@ def test_nearest_vectors(spark):
     assert vector_search.top_k(frame.limit(0)).count() == 0
 
 
+def test_a_query_that_ties_with_everything_keeps_few_candidates(spark):
+    pick = random.Random(11)
+    rows = [(k, [0.0] * 8 if k == 0 else [pick.uniform(-1, 1) for _ in range(8)]) for k in range(600)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = vector_search.whole_vectors(frame, "vec_id", "embedding", 1024)
+    low, width = vector_search.grid(whole)
+    cells = vector_search.approximation_file(whole, low, width, 1).toArrow()
+    asked = whole.where("vec_id < 3").selectExpr("vec_id", "v", "double('-inf') reach").toArrow()
+    found = vector_search._scan(low, width, 10)(cells, asked).to_pylist()
+    assert [r["vec_id"] for r in found if r["query_id"] == 0] == list(range(1, 11))
+
+    exact = {i: [math.floor(1024 * x) for x in v] for i, v in ((r.vec_id, r.embedding) for r in frame.collect())}
+    for slice_rows in (4096, 50):
+        got = vector_search.top_k(frame, frame.where("vec_id < 3"), slice_rows=slice_rows).collect()
+        for query in range(3):
+            scores = sorted((-sum(a * b for a, b in zip(exact[query], v)), i) for i, v in exact.items() if i != query)
+            assert sorted((r.rank, r.vec_id, -r.score) for r in got if r.query_id == query) == [
+                (k + 1, i, s) for k, (s, i) in enumerate(scores[:10])]
+
+
 def test_archives_give_payloads_back(spark, tmp_path):
     long = "line\r\n\r\nWARC/1.1\r\n" * 400
     pages = [(1, "http://a/", long), (2, "http://b/\n", long), (3, None, None), (4, "http://c/", "short"),
