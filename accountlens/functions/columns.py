@@ -66,11 +66,11 @@ COMPANY_SUFFIX_PATTERN = rf"((\s*,\s*|\s+)({_SUFFIX_ALT}))+$"
 def company_key(name: Column | str) -> Column:
     """Matching key of a company name.
 
-    Lower-case, trim, collapse white space, then strip every trailing legal
+    Lower-case, collapse white space, trim, then strip every trailing legal
     suffix (``Acme Inc LLC`` has two), each optionally preceded by a comma.
     ``Acme Inc``, ``ACME  INC`` and ``Acme Inc LLC`` all give ``acme``.
     """
-    k = F.regexp_replace(F.lower(F.trim(_col(name))), r"\s+", " ")
+    k = F.trim(F.regexp_replace(F.lower(_col(name)), r"\s+", " "))
     return F.trim(F.regexp_replace(k, COMPANY_SUFFIX_PATTERN, ""))
 
 

@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from accountlens.functions import company_key
 from accountlens.operators import quality
 from accountlens.plans import loading, pipelines, scoring
 from accountlens.sources import files
@@ -52,3 +53,9 @@ def test_csv_without_line_breaks_in_values_is_split_over_tasks(spark, tmp_path):
         assert back.exceptAll(rows).count() == 0 and back.count() == 50_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_company_keys_ignore_white_space_and_legal_suffixes(spark):
+    names = ["Acme Inc", "ACME\t INC", "Acme Inc LLC", "Acme Inc\t", "\nAcme, GmbH ", "acme"]
+    keys = spark.createDataFrame([(n,) for n in names], "name string").select(company_key("name"))
+    assert {r[0] for r in keys.collect()} == {"acme"}
