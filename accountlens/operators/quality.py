@@ -23,7 +23,7 @@ def email_quality(df: DataFrame, column: str, table_name: str, local_parts=SHARE
     """Counts of e-mail values that hinder matching in one column of one table.
 
     ``repeated`` counts rows whose normalised value is held by more than one
-    row; it is a partial aggregate per value joined by count, never a pair list.
+    row.
     """
     e = F.col(column)
     trimmed = F.trim(e)
@@ -35,13 +35,11 @@ def email_quality(df: DataFrame, column: str, table_name: str, local_parts=SHARE
         (e.isNotNull() & email_local_part(e).isin(*local_parts)).alias("shared"),
         (e.isNotNull() & ~blank & ~has_one_at(trimmed)).alias("malformed"),
         normalize_email(e).alias("norm"))
-    per_value = (flags.where(F.col("norm").isNotNull()).groupBy("norm").agg(F.count(F.lit(1)).alias("n")))
-    repeated = per_value.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("repeated"))
-    counts = flags.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(c) for c in EMAIL_DEFECTS[:-1]])
-    both = counts.unionByName(repeated, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("rows", *EMAIL_DEFECTS)])
-    return both.select(F.lit(table_name).alias("table_name"),
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", *EMAIL_DEFECTS)])
+    # One row per value first, so the table is read once and frequent values are summed before they travel.
+    per_value = flags.groupBy("norm").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(c) for c in EMAIL_DEFECTS[:-1]])
+    per_value = per_value.withColumn("repeated", F.when(F.col("norm").isNotNull() & (F.col("rows") > 1), F.col("rows")))
+    return per_value.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows", *EMAIL_DEFECTS)]).select(
+        F.lit(table_name).alias("table_name"), "rows", *EMAIL_DEFECTS)
 
 
 #: Allowed event types of each feed.

@@ -59,3 +59,13 @@ def test_company_keys_ignore_white_space_and_legal_suffixes(spark):
     names = ["Acme Inc", "ACME\t INC", "Acme Inc LLC", "Acme Inc\t", "\nAcme, GmbH ", "acme"]
     keys = spark.createDataFrame([(n,) for n in names], "name string").select(company_key("name"))
     assert {r[0] for r in keys.collect()} == {"acme"}
+
+
+def test_defects_of_emails_are_counted_per_row(spark):
+    # Made-up e-mails, each with the defects it has.
+    emails = [None, "", "  ", " ann@x.example", "ANN@x.example", "ann@x.example", "info@x.example", "bob@@x.example", "bob", "cy@x.example"]
+    row = quality.email_quality(spark.createDataFrame([(e,) for e in emails], "email string"), "email", "people").first()
+    assert row.asDict() == {"table_name": "people", "rows": 10, "nulls": 1, "blank": 2, "padded": 2, "not_lower": 1, "shared": 1,
+                            "malformed": 2, "repeated": 3}
+    empty = quality.email_quality(spark.createDataFrame([], "email string"), "email", "people").first()
+    assert tuple(empty) == ("people", *[0] * 8)
