@@ -182,9 +182,10 @@ def _regions(heads: DataFrame, percent: int, most: int, keep) -> DataFrame:
     counts = pairs.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > 1)
     pairs = keep(pairs.join(counts, "shingle"), "shared")
     # Two sets within the threshold share more shingles of their heads than either skips here, and both skip the
-    # most common first, so the rarest that they share stays with both.
+    # most common first, so the rarest that they share stays with both. The head of a short set
+    # is all of it and shares no more than the smallest partner holds, so fewer than that are skipped.
     partner = F.ceil(F.col("n") * percent / 100)
-    skipped = SPARE + F.floor(partner / 10)
+    skipped = F.least(SPARE + F.floor(partner / 10), partner - 1)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("held"), "shingle"))
     used = keep(pairs.withColumn("rank", rank).where(F.col("rank") > skipped).select("key", "n", "shingle"), "used")
     joined = components(stars(used, "key", "shingle"))

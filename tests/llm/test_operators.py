@@ -52,6 +52,19 @@ def test_groups_of_similar_documents(spark, texts):
         assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_short_texts_are_linked_too(spark):
+    # Made-up texts in pairs: the second has as many words more as the threshold allows.
+    for size, percent in ((3, 90), (5, 80)):
+        rows = []
+        for n in range(10, 40):
+            own = [f"w{n}x{k}" for k in range(n + size - 1)]
+            more = [f"more{k}" for k in range(n * 100 // percent - n)]
+            rows += [(2 * n, " ".join(own)), (2 * n + 1, " ".join(own + more))]
+        groups = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), size, percent).collect()
+        assert {r.doc_id: r.component_id for r in groups} == {d: d - d % 2 for d, _ in rows}
+        assert all(len({r.n_shingles for r in groups if r.component_id == 2 * n}) == 2 for n in range(10, 40))
+
+
 def test_large_regions_send_each_document_to_few_tasks(spark):
     # Invented near copies of one text, of many lengths, that all belong together.
     base = prose(9, 900).split()
