@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from accountlens.operators import actions, impact, profiles
+from accountlens.operators import actions, impact, profiles, references
 from accountlens.plans import actions as action_jobs
 from accountlens.plans import identity, links, pipelines, scoring
 from accountlens.sources.tables import SCHEMAS, SourceTables, read_table
@@ -208,6 +208,35 @@ def test_most_similar_customers(spark, request, folder):
     assert {r[0]: tuple(r)[1:] for r in got} == want and len(got) == len(want) and any(c for c, _ in want.values())
 
 
+def test_similar_customers_with_few_and_many_technologies(spark):
+    # Made-up accounts of one industry with 1 to 14 of 16 technologies; every third account is a customer, every fifth shares a company.
+    draw = random.Random(5)
+    tags = {f"a{k:03}": {f"t{x}" for x in draw.sample(range(16), draw.choice([1, 2, 3, 4, 7, 8, 9, 14]))} for k in range(150)}
+    company = {a: f"c{k // 5 * 5 if k % 5 < 2 else k}" for k, a in enumerate(tags)}
+    customers = list(tags)[::3]
+    want = {}
+    for a, own in tags.items():
+        found = [(-len(own & tags[c]) / len(own | tags[c]), c) for c in customers if own & tags[c] and company[c] != company[a]]
+        likeness, customer = min(found, default=(None, None))
+        want[a] = (customer, likeness and -likeness)
+    got = references.case_study_picks(
+        spark.createDataFrame([(a, "Retail") for a in tags], "id string, industry string"),
+        spark.createDataFrame([(c,) for c in customers], "account_id string"),
+        spark.createDataFrame([(a, ", ".join(t)) for a, t in tags.items()], "account_id string, tech_stack_tags string"),
+        spark.createDataFrame(list(company.items()), "account_id string, company string")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == want
+
+
+def test_sets_of_few_technologies_are_not_compared_in_pairs(spark):
+    # Made-up sets that all share one technology: 200 of them make 40,000 pairs.
+    sets = [("Retail", sorted(["shared", f"t{k}"]), f"a{k}", f"c{k}") for k in range(200)]
+    offers = spark.createDataFrame(sets, "industry string, theirs array<string>, customer_id string, company string")
+    asked = offers.select("industry", F.col("theirs").alias("tags"))
+    found = references.offers_by_subset(asked, offers)
+    assert found.count() <= 200 * 3 * 2
+    assert found.where("similarity = 1").count() == 200
+
+
 def test_figures_of_briefings_are_checked_one_by_one(spark):
     # Made-up names that look like parts of the text.
     trap = "9\nHealth Score: 5/100\nSegment: Healthy\nFirmographic: Seed, 7 employees\nWeb Engagement: 1 page views, 2 demo visits"
