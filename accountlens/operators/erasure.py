@@ -31,7 +31,11 @@ def without_people(rows: DataFrame, emails: DataFrame) -> DataFrame:
 
 def without_visits(web_events: DataFrame, emails: DataFrame) -> DataFrame:
     """Page views without those of the people with these ``emails``, anonymous ones stitched to them included."""
-    theirs = stitch_visitors(web_events).join(emails, F.col("user_email") == F.col("person"), "left_semi")
+    # Only views in a browser that they were seen in can be theirs.
+    seen = web_events.select(normalize_email("user_email").alias("person"), F.col("anonymous_id").alias("browser")).distinct()
+    browsers = seen.join(emails, "person", "left_semi").select("browser").distinct()
+    views = web_events.join(browsers, F.col("anonymous_id").eqNullSafe(F.col("browser")), "left_semi")
+    theirs = stitch_visitors(views).join(emails, F.col("user_email") == F.col("person"), "left_semi")
     return web_events.join(theirs.select("event_id"), "event_id", "left_anti").select(*web_events.columns)
 
 

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from accountlens.operators import actions, impact, profiles, references
+from accountlens.operators import actions, erasure, impact, profiles, references
+from accountlens.operators.visitors import stitch_visitors
 from accountlens.plans import actions as action_jobs
 from accountlens.plans import identity, links, pipelines, scoring
 from accountlens.sources.tables import SCHEMAS, SourceTables, read_table
@@ -122,6 +123,19 @@ def test_won_deals_credited_to_pages(spark):
     assert {page for _, page in want} == {"docs", "blog", "demo", "none"}
 
 
+def test_only_browsers_of_erased_persons_are_stitched(spark, monkeypatch):
+    # Made-up visits: Ann's in the browsers 1 and none, where Bob was, too, and Bob's in 2.
+    rows = [(1, 0, "1", " ANN@x.test"), (2, 1, "1", None), (3, 2, "1", "bob@x.test"), (4, 3, "1", None), (4, 3, "1", None), (5, 0, "2", None),
+            (6, 1, "2", "bob@x.test"), (7, 0, None, None), (8, 1, None, "ann@x.test"), (9, 0, "3", None), (9, 0, "3", None)]
+    events = [(e, dt.datetime(2026, 3, 1, 9, minute), browser, email) for e, minute, browser, email in rows]
+    visits = spark.createDataFrame(events, "event_id long, ts timestamp_ntz, anonymous_id string, user_email string")
+    stitched = []
+    monkeypatch.setattr(erasure, "stitch_visitors", lambda views: stitched.append(views) or stitch_visitors(views))
+    left = erasure.without_visits(visits, spark.createDataFrame([("ann@x.test",)], "person string"))
+    assert sorted(r.event_id for r in left.collect()) == [3, 4, 4, 5, 6, 9, 9]
+    assert {r.anonymous_id for r in stitched[0].collect()} == {"1", None}
+
+
 def test_erased_persons_leave_no_trace(spark, odd_dir, tmp_path):
     t, out = SourceTables(spark, odd_dir), str(tmp_path / "left")
     asked = {r.id for r in t.crm_contacts.where(F.col("title") == "IT Director").collect()}
