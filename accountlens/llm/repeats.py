@@ -75,7 +75,7 @@ def shared_windows(groups: np.ndarray, left: np.ndarray, strings: list[bytes], w
     """
     reach = width - anchor
     columns, n = reach + width, len(strings)
-    symbols = np.full((columns, n), 256, np.int64)  # 256: outside the string, equal to nothing
+    symbols = np.full((columns, n), 256, np.int16)  # 256: outside the string, equal to nothing
     length = np.array([len(s) for s in strings])
     row = np.repeat(np.arange(n), length)
     place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + np.repeat(reach - left, length)
@@ -192,6 +192,35 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             .groupBy("id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
+def _cut(text_col: str, spans_col: str, new: tuple[str, ...]):
+    """Replaces the spans by what they leave of each text. Results go out block by block, so few texts are held twice."""
+    def run(batches):
+        for batch in batches:
+            names = [x for x in batch.schema.names if x != spans_col]
+            for b in blocks(batch.column(text_col)):
+                rows, kept, counts = batch.slice(b.first, len(b)), [], np.zeros((3, len(b)), np.int64)
+                spans = rows.column(spans_col)
+                for i in range(len(b)):
+                    text, own = b.text(i), spans[i]
+                    left, removed, n = [], 0, 0
+                    if own.is_valid:
+                        pairs = own.values.to_numpy().reshape(-1, 2)
+                        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+                        reach = np.maximum.accumulate(pairs[:, 1])
+                        opens = np.flatnonzero(np.concatenate([[True], pairs[1:, 0] > reach[:-1]]))
+                        begins, ends = pairs[opens, 0], reach[np.append(opens[1:] - 1, len(reach) - 1)]
+                        at, n = 0, len(opens)
+                        for a, e in zip(begins.tolist(), ends.tolist()):
+                            left.append(text[at:a])
+                            at, removed = e, removed + e - a
+                        left.append(text[at:])
+                    kept.append(b"".join(left) if n else text)
+                    counts[:, i] = len(text), removed, n
+                yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in names), pa.array(kept, pa.binary()),
+                                                  *map(pa.array, counts)], names=[*names, *new])
+    return run
+
+
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
                     anchor: int = ANCHOR, most_pieces: int = PIECES) -> DataFrame:
     """All columns of ``documents`` with what is left of each text once repeated passages are gone.
@@ -211,30 +240,6 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     same = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(text_col) == F.col(own_hash))
     joined = documents.join(spans, same, "left").select(*(documents[c] for c in documents.columns), own_spans)
 
-    def run(batches):
-        for batch in batches:
-            kept, counts = [b""] * batch.num_rows, np.zeros((3, batch.num_rows), np.int64)
-            spans = batch.column(own_spans)
-            for b in blocks(batch.column(text_col)):
-                for i in range(len(b)):
-                    text, own = b.text(i), spans[b.first + i]
-                    left, removed, n = [], 0, 0
-                    if own.is_valid:
-                        pairs = own.values.to_numpy().reshape(-1, 2)
-                        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-                        reach = np.maximum.accumulate(pairs[:, 1])
-                        opens = np.flatnonzero(np.concatenate([[True], pairs[1:, 0] > reach[:-1]]))
-                        begins, ends = pairs[opens, 0], reach[np.append(opens[1:] - 1, len(reach) - 1)]
-                        at, n = 0, len(opens)
-                        for a, e in zip(begins.tolist(), ends.tolist()):
-                            left.append(text[at:a])
-                            at, removed = e, removed + e - a
-                        left.append(text[at:])
-                    kept[b.first + i] = b"".join(left) if n else text
-                    counts[:, b.first + i] = len(text), removed, n
-            names = [x for x in batch.schema.names if x != own_spans]
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in names), pa.array(kept, pa.binary()),
-                                              *map(pa.array, counts)], names=[*names, *new])
-
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
-    return joined.mapInArrow(run, ", ".join([*schema, "kept binary, n_bytes long, n_removed long, n_spans long"]))
+    return joined.mapInArrow(_cut(text_col, own_spans, new),
+                             ", ".join([*schema, "kept binary, n_bytes long, n_removed long, n_spans long"]))

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from accountlens.llm import (decontamination, jaccard, language, main_text, mixing, quality, repeats, url_rules,
                              vector_search, warc)
+from accountlens.llm.texts import BLOCK_BYTES
 from accountlens.session import written
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -84,6 +86,18 @@ def test_large_regions_send_each_document_to_few_tasks(spark):
     assert {r.component_id for r in whole} == {0}
 
 
+def test_cut_texts_leave_the_task_in_small_batches():
+    # Made-up texts of 300 kB each, of which every other one loses its second half.
+    texts = [chr(97 + k) * 300_000 for k in range(20)]
+    spans = [[150_000, 300_000] if k % 2 else None for k in range(20)]
+    batch = pa.record_batch({"text": texts, "spans": pa.array(spans, pa.list_(pa.int64()))})
+    parts = list(repeats._cut("text", "spans", ("kept", "n_bytes", "n_removed", "n_spans"))(iter([batch])))
+    assert max(p.num_rows for p in parts) <= BLOCK_BYTES // 300_000
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [(r["text"], len(r["kept"]), r["n_removed"], r["n_spans"]) for r in rows] == [
+        (t, 150_000 if s else 300_000, 150_000 if s else 0, 1 if s else 0) for t, s in zip(texts, spans)]
+
+
 def test_repeated_passages_are_cut(spark, texts):
     width, data = 200, [(t or "").encode() for _, t in texts]
     seen = Counter(b[k:k + width] for b in data for k in range(len(b) - width + 1))
