@@ -27,22 +27,24 @@ MAX_STEPS = 50
 TOLERANCE = 1e-4
 
 
-def with_membership(documents: DataFrame, model: linear.Model, text_col: str) -> DataFrame:
-    """All columns of ``documents`` with ``n_tokens`` (words) and ``membership``, a probability per domain."""
+def _classify(model: linear.Model, text_col: str):
+    """Adds ``n_tokens`` (words) and ``membership``, a probability per domain; block by block, so few texts are held twice."""
     def run(batches):
         for batch in batches:
-            n, p = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, len(model.classes)))
             for b in blocks(batch.column(text_col)):
-                ids, owner, count = linear.features(b)
-                n[b.first:b.first + len(b)] = count
-                p[b.first:b.first + len(b)] = model.probabilities(ids, owner, len(b))
-            offsets = pa.array(np.arange(len(n) + 1, dtype=np.int32) * np.int32(p.shape[1]))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(n), pa.ListArray.from_arrays(offsets, pa.array(p.ravel()))],
-                names=[*batch.schema.names, "n_tokens", "membership"])
+                ids, owner, n = linear.features(b)
+                p = model.probabilities(ids, owner, len(b))
+                offsets = pa.array(np.arange(len(b) + 1, dtype=np.int32) * np.int32(p.shape[1]))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(b.first, len(b)).columns, pa.array(n),
+                     pa.ListArray.from_arrays(offsets, pa.array(p.ravel()))],
+                    names=[*batch.schema.names, "n_tokens", "membership"])
+    return run
 
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
-    return documents.mapInArrow(run, ", ".join([*columns, "n_tokens long", "membership array<double>"]))
+
+def _columns(df: DataFrame, *new: str) -> str:
+    """The schema of ``df`` without ``membership`` and with ``new`` columns."""
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != "membership"), *new])
 
 
 def rates(membership: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -98,7 +100,8 @@ def _plan(texts: DataFrame, documents: DataFrame, labelled: DataFrame, weights:
     model = linear.fit(documents, labelled, id_col, text_col, domain_col, max_labelled)
     spark, width = documents.sparkSession, len(model.classes)
     folder = f"{work_dir(spark, 'mixing')}/members"
-    with_membership(texts, model, text_col).drop(text_col).write.parquet(folder)
+    schema = _columns(texts, "n_tokens long", "membership array<double>")
+    texts.mapInArrow(_classify(model, text_col), schema).drop(text_col).write.parquet(folder)
     members = spark.read.parquet(folder)
     if not width:
         return model, members, np.zeros((0, 0))
@@ -111,8 +114,8 @@ def _plan(texts: DataFrame, documents: DataFrame, labelled: DataFrame, weights:
     return model, members, fit_rates(members, share * total_tokens) if have.sum() else np.zeros((0, width))
 
 
-def _with_rates(members: DataFrame, model: linear.Model, steps: np.ndarray, id_col: str) -> DataFrame:
-    """``members`` with ``domain``, ``rate`` and ``copies`` in place of ``membership``."""
+def _rate(model: linear.Model, steps: np.ndarray):
+    """Puts ``domain`` and ``rate`` in place of ``membership``."""
     classes, width = pa.array([str(c) for c in model.classes], pa.string()), len(model.classes)
 
     def run(batches):
@@ -125,9 +128,11 @@ def _with_rates(members: DataFrame, model: linear.Model, steps: np.ndarray, id_c
                 new = [pa.nulls(batch.num_rows, pa.string()), pa.array(np.ones(batch.num_rows))]
             old = [n for n in batch.schema.names if n != "membership"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in old), *new], names=[*old, "domain", "rate"])
+    return run
+
 
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in members.schema if f.name != "membership"]
-    rated = members.mapInArrow(run, ", ".join([*columns, "domain string", "rate double"]))
+def _with_copies(rated: DataFrame, id_col: str) -> DataFrame:
+    """``rated`` with ``copies``, a whole number that is ``rate`` on average."""
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     whole = F.floor("rate")
     return rated.withColumn("copies", (whole + (chance < F.col("rate") - whole).cast("int")).cast("int"))
@@ -150,7 +155,8 @@ def document_rates(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     """
     model, members, steps = _plan(documents.select(id_col, text_col), documents, labelled, weights, total_tokens,
                                   id_col, text_col, domain_col, max_labelled)
-    return _with_rates(members, model, steps, id_col)
+    rated = members.mapInArrow(_rate(model, steps), _columns(members, "domain string", "rate double"))
+    return _with_copies(rated, id_col)
 
 
 def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], total_tokens: float | None = None,
@@ -165,4 +171,8 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], to
                                  if c not in (id_col, text_col)))
     model, _, steps = _plan(documents.select(text_col), documents, labelled, weights, total_tokens,
                             id_col, text_col, domain_col, max_labelled)
-    return _with_rates(with_membership(documents, model, text_col), model, steps, id_col)
+    classify, rate = _classify(model, text_col), _rate(model, steps)
+    # One pass: two in a row would need two Python workers for each task, both with their own texts and tables.
+    rated = documents.mapInArrow(lambda batches: rate(classify(batches)),
+                                 _columns(documents, "n_tokens long", "domain string", "rate double"))
+    return _with_copies(rated, id_col)

@@ -33,12 +33,14 @@ def with_evidence(documents: DataFrame, model: linear.Model, text_col: str, name
 
     def run(batches):
         for batch in batches:
-            score = np.full(batch.num_rows, 0.0 if known else 0.5)
-            if good is not None:
-                for b in blocks(batch.column(text_col)):
+            # Block by block, so that few texts are on their way back at once.
+            for b in blocks(batch.column(text_col)):
+                score = np.full(len(b), 0.0 if known else 0.5)
+                if good is not None:
                     ids, owner, n = linear.features(b)
-                    score[b.first:b.first + len(b)] = model.probabilities(ids, owner, len(n))[:, good]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, name])
+                    score = model.probabilities(ids, owner, len(n))[:, good]
+                yield pa.RecordBatch.from_arrays([*batch.slice(b.first, len(b)).columns, pa.array(score)],
+                                                 names=[*batch.schema.names, name])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), f"`{name}` double"])
     return documents.mapInArrow(run, schema)

@@ -254,6 +254,19 @@ def test_quality_language_and_mix(spark):
     assert len(rates) == 242 and abs(total["xx"] / total["yy"] - 1) < 0.05
 
 
+def test_mix_needs_one_python_worker_a_task(spark, capsys):
+    # Invented texts in two made-up languages.
+    docs = spark.createDataFrame([(i, prose(i, 30, ("abc", "xyz")[i % 2]), ("xx", "yy")[i % 2]) for i in range(60)],
+                                 "doc_id long, text string, lang string")
+    domains, weights = docs.selectExpr("doc_id", "lang AS domain"), {"xx": 1, "yy": 3}
+    mixed = mixing.mix(docs, domains, weights)
+    mixed.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    # Both fit anew, so their rates agree but for the last digits.
+    got, rates = (df.withColumn("rate", F.round("rate", 6)) for df in (mixed, mixing.document_rates(docs, domains, weights)))
+    assert sorted(got.select(rates.columns).collect()) == sorted(rates.collect())
+
+
 def test_article_among_other_blocks(spark):
     page = ("<html><body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>A &amp; B</h1><p>First <b>long</b>er\n "
             "text.<p>Second text here.</article><div class='comments'><p>Nice!</p></div><footer>(c)</footer>")
